@@ -7,6 +7,7 @@ executor can reach.  Jobs never fall back to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def workspace(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (raises if it is unset)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        # A single-machine session has no shared storage to name; a new folder serves it.
+        path = tempfile.mkdtemp(prefix="barcast-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def dataset_tag(data_dir: str) -> str:
