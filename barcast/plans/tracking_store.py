@@ -8,6 +8,7 @@ there is none.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime
 
@@ -40,6 +41,11 @@ METRICS_SCHEMA = StructType(
 )
 
 
+# Appends to one table share the committer's staging folder, so runs logged from
+# parallel fits are written one at a time.
+_APPEND_LOCK = threading.Lock()
+
+
 def store(spark: SparkSession, data_dir: str) -> str:
     return area(spark, "tracking", data_dir)
 
@@ -71,6 +77,11 @@ def log_run(
     """Append one run, its params and its metrics to the tracking tables."""
     base = store(spark, data_dir)
     now = datetime.now()
+    with _APPEND_LOCK:
+        _append_run(spark, base, run_id, experiment, run_name, started_at, now, status, model_path, params, metrics)
+
+
+def _append_run(spark, base, run_id, experiment, run_name, started_at, now, status, model_path, params, metrics) -> None:
     _append(spark, [(run_id, experiment, run_name, started_at, now, status, model_path)], RUNS_SCHEMA, f"{base}/runs")
     _append(spark, [(run_id, k, str(v)) for k, v in params.items()], PARAMS_SCHEMA, f"{base}/run_params")
     metric_rows = [(run_id, k, None if v is None else float(v), 0, now) for k, v in metrics.items()]

@@ -18,7 +18,7 @@ from barcast.functions.timecols import from_wall_seconds, wall_seconds
 from barcast.operators import model as mdl
 from barcast.operators import split
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows
-from barcast.operators.metrics import forecast_metrics
+from barcast.operators.metrics import forecast_metrics as metric_table
 from barcast.plans import bars as bar_jobs
 from barcast.plans import tracking_store as ts_store
 from barcast.plans.workspace import materialize
@@ -47,12 +47,12 @@ def in_range(lo: int | None, hi: int | None):
 
 def evaluate(model: PipelineModel, rows: DataFrame, preset: mdl.Preset) -> dict:
     """Row count and price errors of the model's forecast on ``rows``."""
-    r = forecast_metrics(mdl.score(model, rows, preset), count_name="n").first()
+    r = metric_table(mdl.score(model, rows, preset), count_name="n").first()
     return {"n": r["n"], "rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"]}
 
 
 def naive_errors(rows: DataFrame) -> dict:
-    r = forecast_metrics(rows.withColumn("forecast", F.col("close")), count_name="n").first()
+    r = metric_table(rows.withColumn("forecast", F.col("close")), count_name="n").first()
     return {"n": r["n"], "rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"]}
 
 
@@ -157,11 +157,11 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model's price forecast per series and side, and over all rows."""
     scored = score_feature_table(spark, data_dir).withColumnRenamed("final_prediction", "forecast")
-    per = forecast_metrics(scored, keys=["series", "split"])
-    overall = forecast_metrics(scored).select(
+    per = metric_table(scored, keys=["series", "split"])
+    overall = metric_table(scored).select(
         F.lit(None).cast("string").alias("series"), F.lit(None).cast("string").alias("split"), "*"
     )
     return per.unionByName(overall).select("series", "split", "n_rows", "rmse", "mae", "r2")
@@ -320,3 +320,56 @@ def per_series_models(spark: SparkSession, data_dir: str, min_train_rows: int =
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         out = list(pool.map(one, eligible))
     return spark.createDataFrame(out, "series string, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double")
+
+
+def nightly_retrain(spark: SparkSession, data_dir: str, nights: int = 3) -> DataFrame:
+    """Replay the last ``nights`` nightly retrains over the feature rows.
+
+    Each night trains a candidate on every row up to that day's close and
+    scores it on the next trading day's rows.  The serving model starts as the
+    newest finished run of the ``nightly-retrain`` experiment in the run
+    records, judged by its logged RMSE; a model promoted here is judged on the
+    same next-day rows as the candidate.  A candidate is promoted only if its
+    RMSE is lower.  Every attempt is logged as a run.
+    """
+    from barcast.operators import tracking
+    from barcast.sources.tables import read_table
+
+    rows = model_rows(spark, data_dir)
+    day_s = F.floor(wall_seconds("ts") / 86_400)
+    days = [r["d"] for r in rows.select(day_s.alias("d")).distinct().orderBy(F.col("d").desc()).limit(nights + 1).collect()]
+    days = sorted(days)
+    runs = read_table(spark, data_dir, "runs")
+    latest = tracking.latest_metric_values(read_table(spark, data_dir, "run_metrics"))
+    serving = (
+        runs.where((F.col("experiment") == "nightly-retrain") & (F.col("status") == "FINISHED"))
+        .join(latest.where(F.col("key") == "rmse").select("run_id", F.col("value").alias("rmse")), "run_id")
+        .orderBy(F.col("started_at").desc())
+        .first()
+    )
+    champion_id = serving["run_id"] if serving else None
+    champion_rmse_logged = serving["rmse"] if serving else None
+    champion_model = None
+    out = []
+    for night, next_day in zip(days[:-1], days[1:]):
+        close_s = (night + 1) * 86_400
+        train = rows.where(wall_seconds("ts") < close_s)
+        evaluation = rows.where((day_s == next_day))
+        train_n = train.count()
+        result, candidate = fit_and_log(
+            spark, data_dir, train, evaluation, mdl.CHANGE, 1.0, "nightly-retrain", f"night_{night}", train_n
+        )
+        if champion_model is not None:
+            champion_rmse = evaluate(champion_model, evaluation, mdl.CHANGE)["rmse"]
+        else:
+            champion_rmse = champion_rmse_logged
+        promoted = result["rmse"] is not None and (champion_rmse is None or result["rmse"] < champion_rmse)
+        out.append((night * 86_400, result["run_id"], train_n, int(result["test_rows"]), result["rmse"], champion_id, champion_rmse, promoted))
+        if promoted:
+            champion_id, champion_model = result["run_id"], candidate
+    df = spark.createDataFrame(
+        out,
+        "night_s bigint, run_id string, train_rows bigint, eval_rows bigint, candidate_rmse double, "
+        "serving_run_id string, serving_rmse double, promoted boolean",
+    )
+    return df.select(F.to_date(from_wall_seconds("night_s")).alias("night"), *df.columns[1:])
