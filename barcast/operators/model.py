@@ -103,11 +103,21 @@ def price_forecast(preset: Preset) -> Column:
 
 
 def score(model: PipelineModel, rows: DataFrame, preset: Preset = CHANGE) -> DataFrame:
-    """Add ``prediction`` and ``forecast``; rows with a missing feature get nulls, not an error."""
-    ok = complete(rows, preset)
-    scored = model.transform(rows.where(ok)).drop("features_assembled", "features")
-    missing = rows.where(~ok).withColumn("prediction", F.lit(None).cast("double"))
-    return scored.unionByName(missing).withColumn("forecast", price_forecast(preset))
+    """Add ``prediction`` and ``forecast``; rows with a missing feature get nulls, not an error.
+
+    All rows go through the model in one pass: an incomplete feature vector is
+    zero-filled for the model and its prediction is nulled afterwards.  A filter
+    would instead be pushed below the projections that compute the features and
+    repeat them once per feature.
+    """
+    ok = "_complete"
+    kept = {f"_kept_{f}": F.col(f) for f in preset.features}
+    marked = rows.withColumn(ok, complete(rows, preset)).withColumns(kept)
+    filled = marked.withColumns({f: F.when(F.col(ok), F.col(f)).otherwise(F.lit(0.0)) for f in preset.features})
+    scored = model.transform(filled).drop("features_assembled", "features")
+    scored = scored.withColumn("prediction", F.when(F.col(ok), F.col("prediction")))
+    restored = scored.withColumns({f: F.col(f"_kept_{f}") for f in preset.features}).drop(ok, *kept)
+    return restored.withColumn("forecast", price_forecast(preset))
 
 
 def save(model: PipelineModel, path: str) -> str:

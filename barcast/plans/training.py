@@ -373,3 +373,12 @@ def nightly_retrain(spark: SparkSession, data_dir: str, nights: int = 3) -> Data
         "serving_run_id string, serving_rmse double, promoted boolean",
     )
     return df.select(F.to_date(from_wall_seconds("night_s")).alias("night"), *df.columns[1:])
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every prediction request with the next close from the current model, or an error code."""
+    from barcast.sources.tables import read_table
+    from barcast.streaming.serving import score_requests as answer
+
+    model, _ = current_model(spark, data_dir)
+    return answer(read_table(spark, data_dir, "predict_requests"), model).drop("body")
