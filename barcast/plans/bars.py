@@ -13,7 +13,7 @@ from barcast.sources.tables import read_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bar_lines")
+    return read_table(spark, data_dir, "bar_lines", spread=True)
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:

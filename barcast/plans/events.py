@@ -16,7 +16,7 @@ from barcast.sources.tables import read_table
 
 def event_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars per event type from the events table."""
-    return build_event_bars(read_table(spark, data_dir, "events"))
+    return build_event_bars(read_table(spark, data_dir, "events", spread=True))
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barcast.sources.tables import read_table
 
 def serve_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving log with replayed lines collapsed."""
-    return serving.collapse_replays(read_table(spark, data_dir, "serve_log"))
+    return serving.collapse_replays(read_table(spark, data_dir, "serve_log", spread=True))
 
 
 def serve_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

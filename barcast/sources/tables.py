@@ -30,9 +30,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a batch DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a batch DataFrame.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a few large row groups) is redistributed round-robin so the parsing
+    that follows uses every core.  A large input already has enough splits and
+    is left alone, so no shuffle is added where the scan is parallel anyway.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism when the plan has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(
