@@ -53,8 +53,16 @@ def with_positions(
     b = bars.withColumn("_bucket", F.date_trunc(bucket_unit, time_col))
     counts = b.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    joined = b.join(offsets, [*keys, "_bucket"])
+    offsets = counts.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col("_bucket").alias("_offset_bucket"),
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+    )
+    # Null-safe on the keys: a null key is a series of its own.
+    cond = [b[k].eqNullSafe(offsets[f"_key_{i}"]) for i, k in enumerate(keys)]
+    joined = b.join(offsets, [*cond, b["_bucket"] == offsets["_offset_bucket"]]).drop(
+        *[f"_key_{i}" for i in range(len(keys))], "_offset_bucket"
+    )
     local = Window.partitionBy(*keys, "_bucket").orderBy(*_order_columns(order))
     return joined.withColumn(pos_col, (F.col("_offset") + F.row_number().over(local) - 1).cast("bigint")).drop(
         "_bucket", "_offset"
