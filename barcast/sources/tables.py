@@ -62,7 +62,8 @@ def read_table_stream(
     A file stream watches a folder; ``pathGlobFilter`` picks the table's file (or the
     files of a folder-shaped table) so other tables in the same folder are ignored.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    # The table's single file, or the parts delivered as <name>-<part>.parquet.
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
