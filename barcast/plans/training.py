@@ -145,21 +145,23 @@ def training_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature row scored by the current change model: predicted change and price."""
+def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = current_model(spark, data_dir)
     rows = model_rows(spark, data_dir)
     cut = split.cutoff_seconds(split.time_bounds(rows), DEFAULT_FRACTION)
-    scored = mdl.score(model, rows, mdl.CHANGE)
-    return scored.select(
-        "series", "pos", "ts", "close", split.split_label(cut).alias("split"), "prediction",
-        F.col("forecast").alias("final_prediction"), "label_original",
+    return mdl.score(model, rows, mdl.CHANGE).withColumn("split", split.split_label(cut))
+
+
+def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored by the current change model: predicted change and price."""
+    return _scored_rows(spark, data_dir).select(
+        "series", "pos", "ts", "close", "split", "prediction", F.col("forecast").alias("final_prediction")
     )
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model's price forecast per series and side, and over all rows."""
-    scored = score_feature_table(spark, data_dir).withColumnRenamed("final_prediction", "forecast")
+    scored = _scored_rows(spark, data_dir)
     per = metric_table(scored, keys=["series", "split"])
     overall = metric_table(scored).select(
         F.lit(None).cast("string").alias("series"), F.lit(None).cast("string").alias("split"), "*"
