@@ -25,12 +25,18 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     """Add typed ``ts`` and the five numbers next to the raw cells, plus ``valid``.
 
     Raw cells are kept under ``raw_<name>`` so callers can report them as sent.
-    ``received_at`` becomes a session timestamp with the same wall-clock reading.
+    ``received_at`` becomes a session timestamp with the same wall-clock reading;
+    input without ``series``, ``received_at`` or ``source_file`` (a plain bar
+    file) gets nulls, or one series named by :func:`with_series`.
     """
     cols = [F.col(c) for c in raw.columns if c not in RAW_CELLS and c != "received_at"]
+    # A plain bar file (for example a CSV export) has no arrival time or source.
+    arrival = F.col("received_at").cast("timestamp") if "received_at" in raw.columns else F.lit(None).cast("timestamp")
+    source = [] if "source_file" in raw.columns else [F.lit(None).cast("string").alias("source_file")]
     typed = raw.select(
         *cols,
-        F.col("received_at").cast("timestamp").alias("received_at"),
+        *source,
+        arrival.alias("received_at"),
         *[F.col(c).alias(f"raw_{c}") for c in RAW_CELLS],
         parse_bar_time("date").alias("ts"),
         *[parse_number(c).alias(c) for c in PRICE_COLUMNS],
@@ -38,6 +44,11 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     return typed.withColumn("valid", F.col("ts").isNotNull() & F.col("close").isNotNull())
 
 
+def with_series(raw: DataFrame, name: str) -> DataFrame:
+    """Name the single series of a bar file that has no ``series`` column."""
+    return raw if "series" in raw.columns else raw.withColumn("series", F.lit(name))
+
+
 def load_bars(raw: DataFrame) -> DataFrame:
     """Typed bars: one row per line with a valid time and close; repeats and corrections kept."""
     return (

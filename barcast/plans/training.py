@@ -169,11 +169,18 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(overall).select("series", "split", "n_rows", "rmse", "mae", "r2")
 
 
-def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series with two bars or more: the close forecast after its true last bar."""
+def latest_forecast(spark: SparkSession, data_dir: str, pair_mode: bool = False) -> DataFrame:
+    """Per series with two bars or more: the close forecast after its true last bar.
+
+    The last bar's features use its real moving averages.  With ``pair_mode`` they
+    are computed as a served request would be, from the last two bars alone
+    (both moving-average distances 0.0), for comparison with the service.
+    """
     model, _ = current_model(spark, data_dir)
     w = bar_windows(bar_jobs.bars(spark, data_dir))
     last = w.where(F.col("label_original").isNull() & F.col("lag_close").isNotNull())
+    if pair_mode:
+        last = last.withColumns({"diff_ma_5": F.lit(0.0), "diff_ma_10": F.lit(0.0)})
     scored = mdl.score(model, last, mdl.CHANGE)
     return scored.select("series", "ts", "close", F.col("forecast").alias("predicted_next_close"))
 
