@@ -81,22 +81,35 @@ def bar_windows(
     """
     keys = list(keys)
     positioned = with_positions(bars, keys=keys, order=order, bucket_unit=bucket_unit)
+    return bar_windows_positioned(positioned, keys=keys, block_size=block_size, ma_windows=ma_windows)
+
+
+def bar_windows_positioned(
+    positioned: DataFrame,
+    keys: Sequence[str] = ("series",),
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    ma_windows: Sequence[int] = MA_WINDOWS,
+) -> DataFrame:
+    """Window and derived columns for bars that already carry exact positions ``pos``."""
+    keys = list(keys)
     back = max(max(ma_windows) - 1, 1)
     copies, w = blocked(positioned, back=back, ahead=1, keys=keys, block_size=block_size)
     windowed = copies.select("*", *window_columns(w, ma_windows)).where("_home").drop("_block", "_home")
     return windowed.select("*", *derived_columns(ma_windows))
 
 
-def feature_rows(windowed: DataFrame, features: Sequence[str] = CHANGE_FEATURES) -> DataFrame:
-    """Keep bars whose previous open, high, low, close, label and features are all non-null.
-
-    Dropped bars have already fed their neighbours' windows.
-    """
+def feature_condition(features: Sequence[str] = CHANGE_FEATURES) -> Column:
+    """True for bars whose previous open, high, low, close, label and features are all non-null."""
     required = ["lag_open", "lag_high", "lag_low", "lag_close", "label", *features]
     cond = F.lit(True)
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return windowed.where(cond)
+    return cond
+
+
+def feature_rows(windowed: DataFrame, features: Sequence[str] = CHANGE_FEATURES) -> DataFrame:
+    """Keep bars that make feature rows; dropped bars have already fed their neighbours' windows."""
+    return windowed.where(feature_condition(features))
 
 
 def feature_table(bars: DataFrame, keys: Sequence[str] = ("series",), **kwargs) -> DataFrame:
