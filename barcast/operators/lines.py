@@ -107,8 +107,12 @@ def quality_report(raw: DataFrame) -> DataFrame:
             & (F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_SECONDS * 1_000_000)
         ).alias("n_late"),
     )
+    # A line's identity is a SHA-256 digest of all its cells (nulls kept distinct
+    # from empty text), so the shuffle carries 32 bytes per line, not whole lines.
+    cells = [F.col(c).cast("string").alias(c) if t.startswith("timestamp") else F.col(c) for c, t in raw.dtypes]
+    digest = F.sha2(F.to_json(F.struct(*cells)), 256)
     distinct_lines = (
-        raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+        raw.select("series", digest.alias("line")).groupBy("series", "line").agg(F.count("*").alias("copies"))
         .groupBy("series").agg(F.count("*").alias("n_distinct"))
     )
     corrected = (
