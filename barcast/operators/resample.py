@@ -82,3 +82,18 @@ def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int").alias("rank"), "series", "ret")
     )
+
+
+def intraday_gaps(bars: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
+    """Gaps longer than ``min_gap_seconds`` between consecutive bars of a series within a day.
+
+    Halts show up as such gaps; nights and weekends do not, because the window
+    runs per (series, day), which also bounds every window partition by a day.
+    """
+    w = Window.partitionBy("series", "day").orderBy("ts")
+    b = bars.select("series", F.to_date("ts").alias("day"), "ts")
+    gaps = b.withColumn("gap_start", F.lag("ts").over(w)).where(F.col("gap_start").isNotNull())
+    seconds = F.unix_micros("ts") / 1_000_000 - F.unix_micros("gap_start") / 1_000_000
+    return gaps.select(
+        "series", "day", "gap_start", F.col("ts").alias("gap_end"), seconds.cast("bigint").alias("gap_seconds")
+    ).where(F.col("gap_seconds") > min_gap_seconds)

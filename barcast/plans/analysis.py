@@ -151,3 +151,14 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, cut = split_rows(spark, data_dir)
     scales = {r["feature"]: r["scale"] for r in stats.scaler_stats(rows, cut).collect()}
     return stats.scaled_features(rows, cut, [scales[f] for f in CHANGE_FEATURES])
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each feature for every calendar month against the training period."""
+    rows, cut = split_rows(spark, data_dir)
+    return stats.drift_by_period(rows, cut, "month")
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intraday gaps of more than five minutes between consecutive deduplicated bars (halts)."""
+    return resample.intraday_gaps(deduped(spark, data_dir), 300)

@@ -156,3 +156,36 @@ SELECT TIMESTAMP '1970-01-01' + to_seconds(any_value(cut_s)) AS cutoff,
   1 - avg((label_original - close) ^ 2) FILTER (WHERE epoch(ts) > cut_s) / var_pop(label_original) FILTER (WHERE epoch(ts) > cut_s) AS r2
 FROM f, cut
 """
+
+# Drift of every calendar month against the training bins.
+FEATURE_DRIFT_BY_MONTH_SQL = SPLIT_SQL + """,
+long AS (
+  UNPIVOT (SELECT split, CAST(date_trunc('month', ts) AS DATE) AS period, diff_open, diff_high, diff_low, diff_close, diff_volume,
+                  diff_ma_5, diff_ma_10, ret_prev FROM sided)
+  ON diff_open, diff_high, diff_low, diff_close, diff_volume, diff_ma_5, diff_ma_10, ret_prev INTO NAME feature VALUE value),
+ranges AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM long WHERE split = 'train' GROUP BY feature),
+binned AS (
+  SELECT l.feature, l.split, l.period,
+    CASE WHEN r.hi = r.lo THEN 0 ELSE least(greatest(floor(10 * (l.value - r.lo) / (r.hi - r.lo)), 0), 9) END AS bin
+  FROM long l JOIN ranges r USING (feature)),
+train AS (SELECT feature, bin, count(*) AS c FROM binned WHERE split = 'train' GROUP BY ALL),
+train_n AS (SELECT feature, count(*) AS n FROM binned WHERE split = 'train' GROUP BY feature),
+months AS (SELECT feature, period, count(*) AS n FROM binned GROUP BY ALL),
+month_bins AS (SELECT feature, period, bin, count(*) AS c FROM binned GROUP BY ALL),
+grid AS (SELECT m.feature, m.period, m.n, b AS bin FROM months m, range(10) t(b))
+SELECT g.period, g.feature, any_value(g.n) AS n_rows,
+  sum((greatest(coalesce(mb.c, 0) / g.n, 0.0001) - greatest(coalesce(t.c, 0) / tn.n, 0.0001))
+      * ln(greatest(coalesce(mb.c, 0) / g.n, 0.0001) / greatest(coalesce(t.c, 0) / tn.n, 0.0001))) AS psi
+FROM grid g JOIN train_n tn USING (feature)
+LEFT JOIN train t ON t.feature = g.feature AND t.bin = g.bin
+LEFT JOIN month_bins mb ON mb.feature = g.feature AND mb.period = g.period AND mb.bin = g.bin
+GROUP BY g.period, g.feature
+"""
+
+BAR_GAPS_SQL = DEDUPED_SQL + """
+SELECT * FROM (
+  SELECT series, CAST(ts AS DATE) AS day, lag(ts) OVER (PARTITION BY series, CAST(ts AS DATE) ORDER BY ts) AS gap_start,
+    ts AS gap_end, CAST(trunc(epoch(ts) - epoch(lag(ts) OVER (PARTITION BY series, CAST(ts AS DATE) ORDER BY ts))) AS BIGINT) AS gap_seconds
+  FROM deduped)
+WHERE gap_start IS NOT NULL AND gap_seconds > 300
+"""

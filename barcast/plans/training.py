@@ -169,6 +169,13 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(overall).select("series", "split", "n_rows", "rmse", "mae", "r2")
 
 
+def model_error_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the current model's price forecast per series and day on the test side."""
+    scored = _scored_rows(spark, data_dir).where(F.col("split") == "test")
+    per_day = metric_table(scored, keys=["series", F.to_date("ts").alias("day")])
+    return per_day.select("series", "day", "n_rows", "rmse", "mae")
+
+
 def latest_forecast(spark: SparkSession, data_dir: str, pair_mode: bool = False) -> DataFrame:
     """Per series with two bars or more: the close forecast after its true last bar.
 
