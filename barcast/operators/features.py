@@ -119,6 +119,20 @@ def feature_table(bars: DataFrame, keys: Sequence[str] = ("series",), **kwargs)
     )
 
 
+def last_bar_windows(bars: DataFrame, keys: Sequence[str] = ("series",), order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """Window and derived columns of each series' last bar (series with two bars or more).
+
+    The last bar's windows reach nine bars back, so only the newest ten bars of each
+    series are windowed; each task keeps at most ten per series before the shuffle.
+    Positions inside the result count from the start of those ten bars.
+    """
+    keys = list(keys)
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    tail = bars.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= max(MA_WINDOWS)).drop("_k")
+    w = bar_windows(tail, keys=keys, order=order)
+    return w.where(F.col("label_original").isNull() & F.col("lag_close").isNotNull())
+
+
 def latest_bars(bars: DataFrame, k: int = 2, keys: Sequence[str] = ("series",), order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Per series, the ``k`` bars with the highest positions, ``rank`` 1 the newest.
 

@@ -52,8 +52,11 @@ def match_next_bar(served: DataFrame, bars: DataFrame, lag_seconds: int = MATCH_
     t0 = F.col("served_at") - F.make_interval(secs=F.lit(lag_seconds))
     s = served.withColumn("_t0", t0).withColumn("_d", F.to_date("_t0"))
     b = bars.select("series", "ts", "close")
+    # Only bars on a (series, day) with served forecasts can match within the day.
+    served_days = s.select("series", F.col("_d").alias("d")).distinct()
+    b_days = b.withColumn("d", F.to_date("ts")).join(served_days, ["series", "d"], "left_semi").drop("d")
     events = s.select("series", F.col("_d").alias("d"), F.col("_t0").alias("t"), F.lit(1).alias("k"), "request_id", F.lit(None).cast("double").alias("close")).unionByName(
-        b.select("series", F.to_date("ts").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("k"), F.lit(None).cast("string").alias("request_id"), "close")
+        b_days.select("series", F.to_date("ts").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("k"), F.lit(None).cast("string").alias("request_id"), "close")
     )
     # At equal times the bar sorts first, so it is not "after" the served time.
     w = Window.partitionBy("series", "d").orderBy("t", "k").rowsBetween(1, Window.unboundedFollowing)

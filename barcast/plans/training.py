@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
 from barcast.operators import model as mdl
 from barcast.operators import split
-from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows
+from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows
 from barcast.operators.metrics import forecast_metrics as metric_table
 from barcast.plans import bars as bar_jobs
 from barcast.plans import tracking_store as ts_store
@@ -184,8 +184,7 @@ def latest_forecast(spark: SparkSession, data_dir: str, pair_mode: bool = False)
     (both moving-average distances 0.0), for comparison with the service.
     """
     model, _ = current_model(spark, data_dir)
-    w = bar_windows(bar_jobs.bars(spark, data_dir))
-    last = w.where(F.col("label_original").isNull() & F.col("lag_close").isNotNull())
+    last = last_bar_windows(bar_jobs.bars(spark, data_dir))
     if pair_mode:
         last = last.withColumns({"diff_ma_5": F.lit(0.0), "diff_ma_10": F.lit(0.0)})
     scored = mdl.score(model, last, mdl.CHANGE)

@@ -128,3 +128,13 @@ def test_later_bar_never_changes_earlier_features(spark):
     bars[11][4] = "999"
     changed = golden_features(spark, [tuple(b) for b in bars]).where("pos < 9").orderBy("pos").collect()
     assert base[:-1] == changed[:-1]
+
+
+def test_last_bar_windows_equal_full_windows(spark, small_dir):
+    from barcast.plans import bars as bar_jobs
+
+    b = bar_jobs.bars(spark, small_dir)
+    cols = ["series", "ts", "close", *features.CHANGE_FEATURES]
+    full = features.bar_windows(b).where("label_original IS NULL AND lag_close IS NOT NULL").select(*cols)
+    tail = features.last_bar_windows(b).select(*cols)
+    assert sorted(full.collect()) == sorted(tail.collect())
