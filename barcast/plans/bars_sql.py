@@ -180,3 +180,7 @@ FEATURE_VECTORS_SQL = WINDOWED_SQL + """
 SELECT series, pos, [diff_open, diff_high, diff_low, diff_close, diff_volume, diff_ma_5, diff_ma_10, ret_prev] AS features, label
 FROM features
 """
+
+MERGE_BAR_CORRECTIONS_SQL = DEDUPED_SQL + """
+SELECT series, ts, open, high, low, close, volume, received_at FROM deduped
+"""

@@ -88,3 +88,10 @@ SELECT model_version, CAST(served_at AS DATE) AS day, count(*) AS n_served, coun
   sqrt(avg((actual - predicted_close) ^ 2)) AS rmse, avg(abs(actual - predicted_close)) AS mae
 FROM matched GROUP BY ALL
 """
+
+STREAM_SERVE_MONITOR_SQL = """
+WITH log AS (SELECT DISTINCT ON (request_id) * FROM serve_log)
+SELECT date_trunc('hour', served_at) AS hour, count(*) AS n_served, count(error) AS n_errors,
+  avg(prediction_latency_ms) FILTER (WHERE prediction_latency_ms IS NOT NULL AND NOT isnan(prediction_latency_ms)) AS mean_latency_ms
+FROM log GROUP BY ALL
+"""
