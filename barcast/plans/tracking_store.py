@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from barcast import __version__
 from barcast.plans.workspace import area
 
 RUNS_SCHEMA = StructType(
@@ -47,11 +48,13 @@ _APPEND_LOCK = threading.Lock()
 
 
 def store(spark: SparkSession, data_dir: str) -> str:
-    return area(spark, "tracking", data_dir)
+    # Records and models are kept per library version, so a newer version never
+    # loads a model whose features or format it does not share.
+    return area(spark, f"tracking-{__version__}", data_dir)
 
 
 def model_dir(spark: SparkSession, data_dir: str, run_id: str) -> str:
-    return f"{area(spark, 'models', data_dir)}/{run_id}"
+    return f"{area(spark, f'models-{__version__}', data_dir)}/{run_id}"
 
 
 def new_run_id() -> str:
