@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.parsing import parse_bar_time, parse_number
+from barcast.functions.parsing import number_columns, parse_bar_time
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 RAW_CELLS = ["date", *PRICE_COLUMNS]
@@ -33,14 +33,14 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     # A plain bar file (for example a CSV export) has no arrival time or source.
     arrival = F.col("received_at").cast("timestamp") if "received_at" in raw.columns else F.lit(None).cast("timestamp")
     source = [] if "source_file" in raw.columns else [F.lit(None).cast("string").alias("source_file")]
-    typed = raw.select(
+    keep = [
         *cols,
         *source,
         arrival.alias("received_at"),
         *[F.col(c).alias(f"raw_{c}") for c in RAW_CELLS],
         parse_bar_time("date").alias("ts"),
-        *[parse_number(c).alias(c) for c in PRICE_COLUMNS],
-    )
+    ]
+    typed = number_columns(raw, {c: c for c in PRICE_COLUMNS}, keep)
     return typed.withColumn("valid", F.col("ts").isNotNull() & F.col("close").isNotNull())
 
 

@@ -396,4 +396,4 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from barcast.streaming.serving import score_requests as answer
 
     model, _ = current_model(spark, data_dir)
-    return answer(read_table(spark, data_dir, "predict_requests"), model).drop("body")
+    return answer(read_table(spark, data_dir, "predict_requests", spread=True), model).drop("body")
