@@ -159,6 +159,11 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.drift_by_period(rows, cut, "month")
 
 
+def drift_alerts(spark: SparkSession, data_dir: str, threshold: float = stats.PSI_MODERATE) -> DataFrame:
+    """Features and months whose stability index against the training period reaches ``threshold``."""
+    return stats.drift_alerts(feature_drift_by_month(spark, data_dir), threshold)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday gaps of more than five minutes between consecutive deduplicated bars (halts)."""
     return resample.intraday_gaps(deduped(spark, data_dir), 300)

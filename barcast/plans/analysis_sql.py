@@ -189,3 +189,10 @@ SELECT * FROM (
   FROM deduped)
 WHERE gap_start IS NOT NULL AND gap_seconds > 300
 """
+
+# Months and features whose index is at least 0.1, graded major from 0.25.
+DRIFT_ALERTS_SQL = (
+    "SELECT period, feature, n_rows, psi, CASE WHEN psi >= 0.25 THEN 'major' ELSE 'moderate' END AS level FROM ("
+    + FEATURE_DRIFT_BY_MONTH_SQL
+    + ") AS monthly WHERE psi >= 0.1"
+)

@@ -26,6 +26,7 @@ CASES = [
     ("scaler_stats", analysis.scaler_stats, analysis_sql.SCALER_STATS_SQL),
     ("feature_drift", analysis.feature_drift, analysis_sql.FEATURE_DRIFT_SQL),
     ("feature_drift_by_month", analysis.feature_drift_by_month, analysis_sql.FEATURE_DRIFT_BY_MONTH_SQL),
+    ("drift_alerts", analysis.drift_alerts, analysis_sql.DRIFT_ALERTS_SQL),
     ("bar_gaps", analysis.bar_gaps, analysis_sql.BAR_GAPS_SQL),
     ("event_bars", events.event_bars, analysis_sql.EVENT_BARS_SQL),
     ("event_features", events.event_features, analysis_sql.EVENT_FEATURES_SQL),
