@@ -23,6 +23,19 @@ def winner_struct() -> Column:
     return F.struct(*[F.col(c) for c in WINNER_ORDER])
 
 
+def first_bar_of_day(raw: DataFrame) -> DataFrame:
+    """Per (series, day ``d``): ``first_close``, the close of the day's first deduplicated bar.
+
+    The first bar is the earliest ``ts`` of the day, and the winner rule picks its
+    close among that time's lines.  ``max_by`` over (negated time, winner fields)
+    does both in one aggregation that combines map-side, so only one row per
+    (series, day) and task is shuffled instead of every line.
+    """
+    valid = typed_lines(raw).where("valid")
+    order = F.struct((-F.unix_micros("ts")).alias("t"), *[F.col(c) for c in WINNER_ORDER])
+    return valid.groupBy("series", F.to_date("ts").alias("d")).agg(F.max_by("close", order).alias("first_close"))
+
+
 def dedupe_bars(raw: DataFrame) -> DataFrame:
     """Deduplicated bars from raw lines, with ``n_lines`` valid lines per (series, ts)."""
     valid = typed_lines(raw).where("valid")

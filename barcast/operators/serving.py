@@ -41,13 +41,18 @@ def latency_percentiles(log: DataFrame) -> DataFrame:
     )
 
 
-def match_next_bar(served: DataFrame, bars: DataFrame, lag_seconds: int = MATCH_LAG_SECONDS) -> DataFrame:
+def match_next_bar(
+    served: DataFrame, bars: DataFrame, lag_seconds: int = MATCH_LAG_SECONDS, first_of_day: DataFrame | None = None
+) -> DataFrame:
     """Add ``actual``: the close of the first bar of the series with ``ts > served_at - lag``.
 
     The search runs per (series, day): served rows and bars of the same day are
     ordered together and each served row takes the next bar.  Rows with no later
     bar that day look up the first bar of the series' next day with bars, from a
     table of one row per (series, day).  No window spans a whole series of bars.
+    That table (``series, d, first_close``) may be given, for example built from
+    the raw lines by :func:`barcast.operators.dedupe.first_bar_of_day`; otherwise
+    it is aggregated from ``bars``.
     """
     t0 = F.col("served_at") - F.make_interval(secs=F.lit(lag_seconds))
     s = served.withColumn("_t0", t0).withColumn("_d", F.to_date("_t0"))
@@ -63,7 +68,8 @@ def match_next_bar(served: DataFrame, bars: DataFrame, lag_seconds: int = MATCH_
     same_day = events.withColumn("same_day", F.first("close", ignorenulls=True).over(w)).where("k = 1").select(
         "request_id", "series", "d", "same_day"
     )
-    first_of_day = b.groupBy("series", F.to_date("ts").alias("d")).agg(F.min_by("close", "ts").alias("first_close"))
+    if first_of_day is None:
+        first_of_day = b.groupBy("series", F.to_date("ts").alias("d")).agg(F.min_by("close", "ts").alias("first_close"))
     wanted = same_day.where(F.col("same_day").isNull()).select("series", "d").distinct()
     lookup = wanted.select("series", "d", F.lit(None).cast("double").alias("first_close"), F.lit(1).alias("k")).unionByName(
         first_of_day.withColumn("k", F.lit(0))
@@ -78,12 +84,12 @@ def match_next_bar(served: DataFrame, bars: DataFrame, lag_seconds: int = MATCH_
     return served.join(matched, "request_id", "left")
 
 
-def served_accuracy(log: DataFrame, bars: DataFrame) -> DataFrame:
+def served_accuracy(log: DataFrame, bars: DataFrame, first_of_day: DataFrame | None = None) -> DataFrame:
     """Per model and day: served predictions, those matched to a later close, and their errors."""
     served = log.where(F.col("predicted_close").isNotNull()).select(
         "request_id", "series", "served_at", "model_version", "predicted_close"
     )
-    m = match_next_bar(served, bars)
+    m = match_next_bar(served, bars, first_of_day=first_of_day)
     y = F.col("actual")
     return m.groupBy("model_version", F.to_date("served_at").alias("day")).agg(
         F.count("*").alias("n_served"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import wall_seconds
-from barcast.operators import serving, stats, tracking
+from barcast.operators import dedupe, serving, stats, tracking
 from barcast.plans import analysis
+from barcast.plans import bars as bar_jobs
 from barcast.plans import requests as request_jobs
 from barcast.sources.tables import read_table
 
@@ -29,7 +30,8 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served forecasts judged against the closes that followed, per model and day."""
-    return serving.served_accuracy(serve_log(spark, data_dir), analysis.deduped(spark, data_dir))
+    first = dedupe.first_bar_of_day(bar_jobs.raw_lines(spark, data_dir))
+    return serving.served_accuracy(serve_log(spark, data_dir), analysis.deduped(spark, data_dir), first)
 
 
 def model_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
