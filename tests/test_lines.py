@@ -97,3 +97,18 @@ def test_merge_batches_equals_dedupe_all(spark):
     want = dedupe.dedupe_bars(raw(spark, rows)).orderBy("ts").collect()
     got = merged.orderBy("ts").collect()
     assert [(r["close"], r["n_lines"]) for r in got] == [(r["close"], r["n_lines"]) for r in want]
+
+
+def test_number_columns_equal_one_step_parse(spark):
+    from pyspark.sql import functions as F
+
+    from barcast.functions.parsing import number_columns, parse_number
+
+    cells = [" 12 ", "\t-3e-2", "+.5", "7.", "1e999", "-1e999", "NaN", "nan", "Infinity", "1d", "0x10", "", " ", None, "1,5", "2e", "-0"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    one = {r["i"]: r["v"] for r in df.select("i", parse_number("cell").alias("v")).collect()}
+    two = {r["i"]: r["v"] for r in number_columns(df, {"v": F.col("cell")}, ["i"]).collect()}
+    assert one == two
+    assert [two[i] for i in range(len(cells))] == [
+        12.0, -0.03, 0.5, 7.0, None, None, None, None, None, None, None, None, None, None, None, None, -0.0,
+    ]
