@@ -21,7 +21,7 @@ from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_wind
 from barcast.operators.metrics import forecast_metrics as metric_table
 from barcast.plans import bars as bar_jobs
 from barcast.plans import tracking_store as ts_store
-from barcast.plans.workspace import materialize
+from barcast.plans.workspace import fresh_area, materialize, series_folders
 
 DEFAULT_FRACTION = 0.8
 EXPERIMENTS = {"change": "change-forest", "level": "level-forest"}
@@ -315,7 +315,8 @@ def per_series_models(spark: SparkSession, data_dir: str, min_train_rows: int =
     """One change forest per series, scaled by that series' training deviations, scored on its test rows.
 
     Each fit is a distributed job over one series' rows; the driver only holds
-    the list of qualifying series.
+    the list of qualifying series.  The rows are stored once with a folder per
+    series, so each fit reads its own series and not the whole table.
     """
     rows = model_rows(spark, data_dir)
     cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
@@ -323,9 +324,10 @@ def per_series_models(spark: SparkSession, data_dir: str, min_train_rows: int =
         F.count_if(in_range(None, cut)).alias("train_rows"), F.count_if(in_range(cut, None)).alias("test_rows")
     )
     eligible = per.where((F.col("train_rows") >= min_train_rows) & (F.col("test_rows") >= 1)).collect()
+    stored = series_folders(rows, fresh_area(spark, "series-rows", data_dir)) if eligible else rows
 
     def one(r):
-        s = rows.where(F.col("series") == r["series"])
+        s = stored.where(F.col("series") == r["series"])
         result, _ = fit_and_log(
             spark, data_dir, s.where(in_range(None, cut)), s.where(in_range(cut, None)), mdl.CHANGE, fraction,
             "per-series", f"series_{r['series']}", int(r["train_rows"]),

@@ -50,3 +50,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     workspace(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def series_folders(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` with one folder per series and read it back.
+
+    Rows are range-partitioned on (series, pos) before the write, so a series too
+    large for one task is split over several tasks and each task writes files for
+    few series.  A filter on one series then lists and reads only that series'
+    folder, so work that runs once per series does not scan every series.
+    """
+    df.repartitionByRange("series", "pos").write.partitionBy("series").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
