@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.storage import stored
 
-#: All pairs left in the buckets are compared at once when they are at most this many per member.
-PAIRS_PER_MEMBER = 2
+#: Buckets with at most this many pairs across components have all of them compared.
+PAIRS_AT_ONCE = 500
+#: Pivots of each larger bucket in a pass.
+PIVOTS = 8
+#: Passes with new pivots.
+PASSES = 2
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -42,47 +46,52 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
     ``members`` has ``bucket, node, size``; only sizes within a factor of 3/4 can match.
     ``confirm`` takes and returns distinct pairs ``a, b``.  Comparing all pairs of a large
     bucket would take the square of its size, so each member is first compared with one
-    pivot of its bucket.  Members that this joins need no comparison with each other.
-    What is left are buckets that hold several components; once their cross pairs are
-    few, all of them are compared, until then another pivot is taken.  So no link that
-    would join two components is left out.  Returns ``node, component``.
+    pivot of its bucket, the smallest node.  Members that this joins need no comparison
+    with each other.  Of what is left, buckets with few pairs across components have all
+    of them compared.  Larger ones take PIVOTS new pivots, other ones in every bucket, in
+    each of PASSES passes.  A link can stay unseen there only if both texts are unlike every
+    pivot of all the buckets that they share.  Returns ``node, component``.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(counts.select("bucket"), "bucket"), "shared-buckets")
-    most = PAIRS_PER_MEMBER * shared.count()
-    close = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
-    links, open_members, turn = None, shared.withColumn("component", F.col("node")), 0
-    while True:
-        # The first pivot is the smallest node, the same in most buckets of a group, so few distinct pairs arise.
-        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        pivots = open_members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "size", "component")).alias("p"))
-        pivots = pivots.select("bucket", F.col("p.node").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component"))
-        links = _add(links, confirm(_pairs(open_members.join(pivots, "bucket").where(close))))
+    close = "component != other_component and 4 * least(size, other_size) >= 3 * greatest(size, other_size)"
+    left = shared.withColumn("component", F.col("node"))
+    links = _confirmed(_with_pivots(left, [F.col("node")]).where(close), confirm)
+    for turn in range(1, PASSES + 1):
         found = stored(components(links), "components")
-        open_members, left = _open(shared, found)
-        turn += 1
-        if left == 0:
+        left = _open(left.select(shared.columns), found)
+        large = left.where(f"pairs > {PAIRS_AT_ONCE}")
+        tests = _with_pivots(large, [F.xxhash64("node", "bucket", F.lit(turn), F.lit(i)) for i in range(PIVOTS)])
+        if turn == 1:
+            small = left.where(f"pairs <= {PAIRS_AT_ONCE}")
+            others = small.select("bucket", *(F.col(c).alias(o) for c, o in _OTHER.items()))
+            tests = tests.union(small.join(others, "bucket").where("node > other").select(tests.columns))
+        more = _confirmed(tests.where(close), confirm)
+        if more.isEmpty():
             return found
-        if left <= most:
-            others = open_members.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-            rest = confirm(_pairs(open_members.join(others, "bucket").where(close).where("node > other")))
-            return stored(components(_add(links, rest)), "components")
+        links = links.union(more)
+    return stored(components(links), "components")
+
+
+_OTHER = {"node": "other", "size": "other_size", "component": "other_component"}
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.where("component != other_component").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+def _with_pivots(members: DataFrame, orders: list[Column]) -> DataFrame:
+    """Members next to those of their bucket that are first in each order."""
+    firsts = [F.min(F.struct(order.alias("order"), "node", "size", "component")) for order in orders]
+    pivots = members.groupBy("bucket").agg(F.array(*firsts).alias("p")).select("bucket", F.explode("p").alias("p"))
+    pivots = pivots.select("bucket", *(F.col(f"p.{c}").alias(o) for c, o in _OTHER.items()))
+    return members.join(pivots, "bucket").select("bucket", *_OTHER, *_OTHER.values())
 
 
-def _add(links: DataFrame | None, more: DataFrame) -> DataFrame:
-    more = stored(more, "confirmed")
-    return more if links is None else links.union(more)
+def _confirmed(tests: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    pairs = tests.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    return stored(confirm(pairs), "confirmed")
 
 
-def _open(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, int]:
-    """Members of buckets that hold several components, and the number of pairs between those."""
-    labelled = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = stored(labelled, "labelled")
+def _open(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the number of pairs across them."""
+    labelled = stored(shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled")
     parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    cross = parts.groupBy("bucket").agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs")).where("pairs > 0")
-    total = cross.agg(F.sum("pairs")).first()[0] or 0
-    return labelled.join(cross.select("bucket"), "bucket", "left_semi"), total
+    pairs = parts.groupBy("bucket").agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs")).where("pairs > 0")
+    return stored(labelled.join(pairs, "bucket"), "open-buckets")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words remembered before the memory is emptied, about 60 bytes each.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 _TOGETHER = 500
 
 
@@ -15,37 +15,41 @@ class WordMemory:
     """Ids of words that a tokenizer encodes independently of their neighbours.
 
     A corpus repeats most of its words, so each distinct one is encoded once and then
-    looked up by its hash.  ``between`` is what keeps words apart when several go in together.
+    looked up by its hash.  Several words go in together: either
+    the tokenizer makes one unit of each, or a ``mark`` that has an id of its own stands between them.
     """
 
-    def __init__(self, tokenizer, between: str = " "):
-        self.tokenizer, self.between = tokenizer, between
+    def __init__(self, tokenizer, mark: str | None = None):
+        self.tokenizer, self.mark = tokenizer, mark
+        self.mark_id = tokenizer.encode(mark, add_special_tokens=False).ids[0] if mark else None
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.first, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.tokens = np.zeros(0, np.uint32)
 
-    def _encode_apart(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
     def _encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; words of letters go in together where that gives one unit for each."""
         out: list[list[int]] = [[]] * len(words)
-        letters = [w.lstrip(" ").isalpha() for w in words]
-        plain, apart = [i for i, x in enumerate(letters) if x], [i for i, x in enumerate(letters) if not x]
-        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([self.between.join(words[i] for i in g) for g in groups], add_special_tokens=False)):
-            units = np.asarray(found.word_ids)
-            cuts = np.flatnonzero(units[1:] != units[:-1]) + 1
-            if len(cuts) + 1 != len(group):
+        fit = [i for i, w in enumerate(words) if not self.mark or self.mark not in w]
+        apart = [i for i, w in enumerate(words) if self.mark and self.mark in w]
+        groups = [fit[i : i + _TOGETHER] for i in range(0, len(fit), _TOGETHER)]
+        between = f" {self.mark} " if self.mark else ""
+        joined = [between.join(words[i] for i in group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = found.ids
+            if self.mark:
+                ends = [*np.flatnonzero(np.asarray(ids) == self.mark_id).tolist(), len(ids)]
+            else:
+                units = np.asarray(found.word_ids)
+                ends = [*(np.flatnonzero(units[1:] != units[:-1]) + 1).tolist(), len(ids)]
+            if len(ends) != len(group):
                 apart += group
                 continue
-            ids, edges = found.ids, [0, *cuts.tolist(), len(units)]
-            for i, low, high in zip(group, edges[:-1], edges[1:]):
-                out[i] = ids[low:high]
-        for i, ids in zip(apart, self._encode_apart([words[i] for i in apart])):
-            out[i] = ids
+            low = 0
+            for i, end in zip(group, ends):
+                out[i], low = ids[low:end], end + bool(self.mark)
+        for i, found in zip(apart, self.tokenizer.encode_batch_fast([words[i] for i in apart], add_special_tokens=False)):
+            out[i] = found.ids
         return out
 
     def encode(self, hashes: np.ndarray, word: Callable[[int], str]) -> tuple[np.ndarray, np.ndarray]:

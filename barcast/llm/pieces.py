@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ class PieceEncoder:
         if plain and self.tokenizer.pre_tokenizer:
             words = build_tokenizer(path)
             words.normalizer = normalizers.Replace(" ", SPACE)  # words come with their spaces
-            self.memory = WordMemory(words, between="")
+            self.memory = WordMemory(words)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts together, and how many each has."""
@@ -120,11 +121,17 @@ class PieceDecoder:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _coders(path: str) -> tuple[PieceEncoder, PieceDecoder]:
+    """One encoder and decoder for all tasks of a Python worker."""
+    return PieceEncoder(path), PieceDecoder(path)
+
+
 def _coder(path: str, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-        encoder, decoder = PieceEncoder(path), PieceDecoder(path)
+        encoder, decoder = _coders(path)
         for batch in small_batches(batches, "text"):
             ids, counts = encoder.encode(batch.column("text"))
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from barcast.llm.storage import data_table, new_path
 from barcast.llm.words import small_batches, split_words, text_bytes
 
 #: A shard ends with the document that brings it to this many tokens.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 END_ID = 1
 _MAGIC = b"WMX1"
 _RANK_BYTES = 64
@@ -132,6 +133,12 @@ def unpack_shard(data: bytes) -> tuple[WaveletMatrix, np.ndarray]:
     return WaveletMatrix(length, [np.frombuffer(raw, np.uint8, size, at + i * size) for i in range(levels)], zeros), lengths
 
 
+@lru_cache(maxsize=1)
+def _memory(path: str) -> WordMemory:
+    """One memory for all tasks of a Python worker."""
+    return WordMemory(Tokenizer.from_file(path), mark="0")
+
+
 def encode_words(memory: WordMemory, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts together, and how many each has, if no token of the tokenizer spans white space."""
     words, data = split_words(column, fold_case=False), text_bytes(column)[0]
@@ -141,7 +148,7 @@ def encode_words(memory: WordMemory, column: pa.Array) -> tuple[np.ndarray, np.n
 
 def _writer(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, number = WordMemory(Tokenizer.from_file(path)), 0
+        memory, number = _memory(path), 0
         doc_ids, lengths, ids, size = [], [], [], 0
 
         def shard() -> pa.RecordBatch:

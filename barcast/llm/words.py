@@ -123,7 +123,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), first
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, limit: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``text``, or a single longer row."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
