@@ -23,7 +23,9 @@ def _col(c: str | Column) -> Column:
 
 def parse_bar_time(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` strictly; any other layout, empty or null gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(BAR_TIME_FORMAT))
+    # The parser also takes signed years of more digits, which are longer.
+    text = _col(c)
+    return F.when(F.length(text) == len(BAR_TIME_FORMAT), F.try_to_timestamp(text, F.lit(BAR_TIME_FORMAT)))
 
 
 def trim_cell(c: str | Column) -> Column:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES
 
 DEFAULT_SEED = 42
-FIT_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -94,11 +93,12 @@ def complete(rows: DataFrame, preset: Preset) -> Column:
     return cond
 
 
-def fit(train: DataFrame, preset: Preset = CHANGE, seed: int = DEFAULT_SEED, partitions: int = FIT_PARTITIONS) -> PipelineModel:
-    """Fit the preset's pipeline on training rows only, in a repeatable row layout."""
+def fit(train: DataFrame, preset: Preset = CHANGE, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """Fit the preset's pipeline on training rows only, in a row layout that is repeatable for one setting of shuffle partitions."""
     keys = [c for c in ("series", "pos") if c in train.columns] or list(preset.features)
     cols = sorted({*keys, *preset.features, preset.label})
     rows = train.where(complete(train, preset) & F.col(preset.label).isNotNull()).select(*cols)
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return build_pipeline(preset, seed).fit(rows)
 

@@ -63,9 +63,10 @@ def match_next_bar(
     events = s.select("series", F.col("_d").alias("d"), F.col("_t0").alias("t"), F.lit(1).alias("k"), "request_id", F.lit(None).cast("double").alias("close")).unionByName(
         b_days.select("series", F.to_date("ts").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("k"), F.lit(None).cast("string").alias("request_id"), "close")
     )
-    # At equal times the bar sorts first, so it is not "after" the served time.
-    w = Window.partitionBy("series", "d").orderBy("t", "k").rowsBetween(1, Window.unboundedFollowing)
-    same_day = events.withColumn("same_day", F.first("close", ignorenulls=True).over(w)).where("k = 1").select(
+    # From late to early, the last bar seen is the next one; a frame that only grows takes
+    # linear time.  At equal times the bar comes after the served row, so it isn't its next.
+    w = Window.partitionBy("series", "d").orderBy(F.desc("t"), F.desc("k")).rowsBetween(Window.unboundedPreceding, -1)
+    same_day = events.withColumn("same_day", F.last("close", ignorenulls=True).over(w)).where("k = 1").select(
         "request_id", "series", "d", "same_day"
     )
     if first_of_day is None:
@@ -74,8 +75,8 @@ def match_next_bar(
     lookup = wanted.select("series", "d", F.lit(None).cast("double").alias("first_close"), F.lit(1).alias("k")).unionByName(
         first_of_day.withColumn("k", F.lit(0))
     )
-    wn = Window.partitionBy("series").orderBy("d", "k").rowsBetween(1, Window.unboundedFollowing)
-    next_day = lookup.withColumn("next_day", F.first("first_close", ignorenulls=True).over(wn)).where("k = 1").select(
+    wn = Window.partitionBy("series").orderBy(F.desc("d"), F.desc("k")).rowsBetween(Window.unboundedPreceding, -1)
+    next_day = lookup.withColumn("next_day", F.last("first_close", ignorenulls=True).over(wn)).where("k = 1").select(
         "series", "d", "next_day"
     )
     matched = same_day.join(next_day, ["series", "d"], "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barcast.operators import dedupe, features, lines
 from barcast.operators.features import CHANGE_FEATURES, bar_windows, feature_rows
 from barcast.operators.lines import PRICE_COLUMNS
+from barcast.plans.workspace import fresh_area
 from barcast.sources.tables import read_table
 
 
@@ -36,8 +37,11 @@ def typed_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot become bars, with the reason, as sent."""
-    return lines.quarantine_lines(raw_lines(spark, data_dir))
+    """Write lines that cannot become bars, as sent and with the reason, to a quarantine table and return it."""
+    rejected = lines.quarantine_lines(raw_lines(spark, data_dir))
+    path = fresh_area(spark, "quarantine", data_dir)
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

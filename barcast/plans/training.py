@@ -218,13 +218,12 @@ def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-side predictions of the current model before saving and after loading it back."""
-    model, _ = current_model(spark, data_dir)
+    """Test-side predictions of a newly fitted model before saving and after loading it back."""
+    result, model = train_run(spark, data_dir)
     rows = model_rows(spark, data_dir)
     cut = split.cutoff_seconds(split.time_bounds(rows), DEFAULT_FRACTION)
     test = rows.where(in_range(cut, None))
-    copy_path = mdl.save(model, ts_store.model_dir(spark, data_dir, ts_store.new_run_id()))
-    reloaded = mdl.load(copy_path)
+    reloaded = mdl.load(result["model_path"])
     before = mdl.score(model, test).select("series", "pos", F.col("prediction").alias("before"))
     after = mdl.score(reloaded, test).select("series", "pos", F.col("prediction").alias("after"))
     return before.join(after, ["series", "pos"]).withColumn("equal", F.col("before").eqNullSafe(F.col("after")))

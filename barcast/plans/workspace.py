@@ -1,7 +1,7 @@
 """Where jobs keep what they write: models, run records, stream outputs and checkpoints.
 
 Everything goes under the session's ``spark.checkpoint.dir``, a folder every
-executor can reach.  Jobs never fall back to a machine-local temporary folder.
+executor can reach.  Only a local session that names none gets a new temporary folder.
 """
 
 from __future__ import annotations

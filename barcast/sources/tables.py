@@ -26,6 +26,10 @@ BAR_LINE_SCHEMA = StructType(
 )
 
 
+#: Files that a micro-batch takes unless told otherwise.
+FILES_PER_TRIGGER = 1000
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -57,13 +61,12 @@ def read_table_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read the files of table ``name`` in ``data_dir`` as a stream with a declared schema.
+    """Read table ``name`` in ``data_dir`` as a stream with a declared schema.
 
-    A file stream watches a folder; ``pathGlobFilter`` picks the table's file (or the
-    files of a folder-shaped table) so other tables in the same folder are ignored.
+    The table may be one file, a folder of part files, or files delivered as
+    ``<name>-<part>.parquet``.  Each micro-batch takes up to ``max_files_per_trigger`` files
+    (FILES_PER_TRIGGER by default).  A missing table raises an error.
     """
-    # The table's single file, or the parts delivered as <name>-<part>.parquet.
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
+    spark.read.schema(schema).parquet(path)  # a stream would wait for a missing path without a word
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER).parquet(path)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-STREAM_TIMEOUT_SECONDS = 3600
-
 
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
@@ -29,10 +27,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str) ->
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"stream {name} did not catch up in {STREAM_TIMEOUT_SECONDS} s")
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {q.exception()}")
 
