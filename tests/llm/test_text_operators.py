@@ -86,7 +86,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_only_the_first_of_similar_lines_stays(spark):
     line = prose(3, 20)
-    edited = line.replace(line.split(" ")[7], "x", 1)
+    edited = f"{line[:60]}X{line[61:]}"
     docs = table(spark, [(1, f"{line}\nshort"), (2, f"{prose(4, 20)}\n{edited}"), (3, f"{line}\nshort")])
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in line_duplicates.drop_repeated_lines(docs).collect()}
     assert got == {1: (f"{line}\nshort", 0), 2: (prose(4, 20), 1), 3: ("short", 1)}
