@@ -11,10 +11,8 @@ from barcast.llm.storage import stored
 
 #: Buckets with at most this many pairs across components have all of them compared.
 PAIRS_AT_ONCE = 500
-#: Pivots of each larger bucket in a pass.
+#: Pivots of each larger bucket.
 PIVOTS = 8
-#: Passes with new pivots.
-PASSES = 2
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
-def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], rarest: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of nodes linked by pairs that share a bucket and that ``confirm`` keeps.
 
     ``members`` has ``bucket, node, size``; only sizes within a factor of 3/4 can match.
@@ -48,34 +46,47 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
     bucket would take the square of its size, so each member is first compared with one
     pivot of its bucket, the smallest node.  Members that this joins need no comparison
     with each other.  Of what is left, buckets with few pairs across components have all
-    of them compared.  Larger ones take PIVOTS new pivots, other ones in every bucket, in
-    each of PASSES passes.  A link can stay unseen there only if both texts are unlike every
-    pivot of all the buckets that they share.  Returns ``node, component``.
+    of them compared, and larger ones take PIVOTS new pivots.  Nodes of buckets that are
+    still large mostly share something common without being similar.  They meet again in
+    finer buckets, one for each of their ``rarest`` shingles (``bucket, node, size, at``
+    for a table of nodes), where every pair with ``percent`` similarity shares one, so no
+    link is lost.  Returns ``node, component``.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(counts.select("bucket"), "bucket"), "shared-buckets")
     close = "component != other_component and 4 * least(size, other_size) >= 3 * greatest(size, other_size)"
-    left = shared.withColumn("component", F.col("node"))
-    links = _confirmed(_with_pivots(left, [F.col("node")]).where(close), confirm)
-    for turn in range(1, PASSES + 1):
-        found = stored(components(links), "components")
-        left = _open(left.select(shared.columns), found)
-        large = left.where(f"pairs > {PAIRS_AT_ONCE}")
-        tests = _with_pivots(large, [F.xxhash64("node", "bucket", F.lit(turn), F.lit(i)) for i in range(PIVOTS)])
-        if turn == 1:
-            small = left.where(f"pairs <= {PAIRS_AT_ONCE}")
-            others = small.select("bucket", *(F.col(c).alias(o) for c, o in _OTHER.items()))
-            tests = tests.union(small.join(others, "bucket").where("node > other").select(tests.columns))
-        more = _confirmed(tests.where(close), confirm)
-        if more.isEmpty():
-            return found
-        links = links.union(more)
-    return stored(components(links), "components")
+    links = _confirmed(_with_pivots(shared.withColumn("component", F.col("node")), [F.col("node")]).where(close), confirm)
+    found = stored(components(links), "components")
+    left = _open(shared, found)
+    if left.isEmpty():
+        return found
+    large = left.where(f"pairs > {PAIRS_AT_ONCE}")
+    tests = _with_pivots(large, [F.xxhash64("node", "bucket", F.lit(i)) for i in range(PIVOTS)])
+    tests = tests.union(_across(left.where(f"pairs <= {PAIRS_AT_ONCE}")).select(tests.columns))
+    links = links.union(_confirmed(tests.where(close), confirm))
+    found = stored(components(links), "components")
+    if large.isEmpty():
+        return found
+    left = _open(large.select(shared.columns), found)
+    few = _across(left.where(f"pairs <= {PAIRS_AT_ONCE}")).where(close).select("node", "other")
+    crowd = left.where(f"pairs > {PAIRS_AT_ONCE}").select("node").distinct()
+    # Sets have no more in common than what follows the first shingle that they share.
+    enough = f"{100 + percent} * least(size - at, other_size - other_at) >= {percent} * (size + other_size)"
+    fine = _across(_open(rarest(crowd), found)).where(enough).select("node", "other")
+    return stored(components(links.union(_confirmed(few.union(fine), confirm))), "components")
 
 
 _OTHER = {"node": "other", "size": "other_size", "component": "other_component"}
 
 
+def _across(members: DataFrame) -> DataFrame:
+    """Pairs of members of a bucket that are in different components; members of one never meet."""
+    parts = members.select("bucket", "component").distinct()
+    parts = parts.join(parts.withColumnRenamed("component", "other_component"), "bucket").where("component < other_component")
+    others = members.select("bucket", *(F.col(c).alias(_OTHER.get(c, f"other_{c}")) for c in members.columns if c != "bucket"))
+    return parts.join(members, ["bucket", "component"]).join(others, ["bucket", "other_component"])
+
+
 def _with_pivots(members: DataFrame, orders: list[Column]) -> DataFrame:
     """Members next to those of their bucket that are first in each order."""
     firsts = [F.min(F.struct(order.alias("order"), "node", "size", "component")) for order in orders]

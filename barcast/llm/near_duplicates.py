@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connect
+from barcast.llm.rare_shingles import rarest_shingles
 from barcast.llm.storage import data_table, stored
 from barcast.llm.words import mix, shingles, small_batches, split_words
 
@@ -110,6 +111,13 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in small_batches(batches, "text"):
+        hashes, first = shingles(split_words(batch.column("text")), SHINGLE_WORDS)
+        for i, node in enumerate(batch.column("node").to_pylist()):
+            yield node, np.unique(hashes[first[i] : first[i + 1]])
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles are similar, over whole texts.
 
@@ -134,7 +142,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         likely = stored(_both(pairs, candidates.select("node", "size", "registers")).mapInArrow(_likely, "a long, b long"), "likely-pairs")
         return _both(likely, texts).mapInArrow(_verified, "a long, b long")
 
-    found = connect(members, confirm)
+    def rarest(some: DataFrame) -> DataFrame:
+        return rarest_shingles(texts.join(some, "node", "left_semi"), _sets, SIMILAR_PERCENT)
+
+    found = connect(members, confirm, rarest, SIMILAR_PERCENT)
     groups = nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     labelled = stored(sketches.select("doc_id", "node", "size").join(groups, "node", "left"), "labelled-documents")
     least = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barcast.llm import benchmark_overlap, line_clean, line_duplicates, near_duplicates, personal_data, pieces, shared_passages, token_shards, toxicity, url_filter
+from barcast.llm import components as components_module
 from barcast.llm.components import components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,8 +56,15 @@ def test_odd_and_empty_tables_give_a_row_for_each_row(spark, rows):
     assert shared_passages.find_shared_passages(docs).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("pairs_at_once", [components_module.PAIRS_AT_ONCE, 0])  # 0: all buckets count as large
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(components_module, "PAIRS_AT_ONCE", pairs_at_once)
+    monkeypatch.setattr(components_module, "PIVOTS", 1)
     rng, texts = random.Random(1), []
+    common = prose(99, 70)
+    for i in range(40):  # half of each is a passage that all have; every fourth is nearly the one before
+        own = texts[-1][1].replace(common, "").split(" ") if i % 4 == 3 else prose(500 + i, 60).split(" ")
+        texts.append((i, " ".join(own[:-1]).strip() + f" {common} end{i}"))
     for group in range(12):
         base = prose(group, rng.randint(3, 120)).split(" ")
         for _ in range(6):
