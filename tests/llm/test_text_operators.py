@@ -116,6 +116,13 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert shared_passages.common_words([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == 3
 
 
+def test_two_shared_passages_far_apart_are_both_found(spark):
+    one, two = prose(21, 60), prose(22, 60)
+    docs = [(i, f"{prose(30 + i, 20)} {one} {prose(40 + i, 100)} {two} {prose(50 + i, 20)}") for i in range(2)]
+    rows = shared_passages.find_shared_passages(table(spark, docs)).collect()
+    assert sorted((r["first_word"], r["n_words"], r["other_first_word"], r["similarity"]) for r in rows) == [(20, 60, 20, 1.0), (180, 60, 180, 1.0)]
+
+
 def test_chain_skips_matches_out_of_order():
     assert shared_passages.chains([(0, 0), (10, 10), (12, 90), (20, 21)])[0] == (0, 20, 0, 21)
 
