@@ -123,6 +123,19 @@ def test_two_shared_passages_far_apart_are_both_found(spark):
     assert sorted((r["first_word"], r["n_words"], r["other_first_word"], r["similarity"]) for r in rows) == [(20, 60, 20, 1.0), (180, 60, 180, 1.0)]
 
 
+def test_shared_passages_with_edits_are_found(spark):
+    docs = []
+    for i in range(60):  # a third each: one word replaced near the end, every tenth word, and a fifth of the words anywhere
+        words = prose(1000 + i, 55 if i % 3 == 0 else 80).split(" ")
+        edits = ([46], range(5, 80, 10), random.Random(i).sample(range(80), 16))[i % 3]
+        copy = [f"EDIT{j}" if j in edits else w for j, w in enumerate(words)]
+        for k, part in enumerate((words, copy)):
+            docs.append((2 * i + k, f"{prose(2000 + 2 * i + k, 60)} {' '.join(part)} {prose(3000 + 2 * i + k, 60)}"))
+    rows = shared_passages.find_shared_passages(table(spark, docs)).collect()
+    assert {frozenset((r["doc_id"], r["other_doc_id"])) for r in rows} == {frozenset((2 * i, 2 * i + 1)) for i in range(60)}
+    assert all(r["similarity"] >= 0.75 and r["n_words"] >= 50 for r in rows)
+
+
 def test_chain_skips_matches_out_of_order():
     assert shared_passages.chains([(0, 0), (10, 10), (12, 90), (20, 21)])[0] == (0, 20, 0, 21)
 
