@@ -136,6 +136,19 @@ def test_shared_passages_with_edits_are_found(spark):
     assert all(r["similarity"] >= 0.75 and r["n_words"] >= 50 for r in rows)
 
 
+def test_a_passage_is_found_beside_partial_quotes(spark):
+    words = prose(60, 60).split(" ")
+
+    def by_node(part, seed):  # documents compared with the smallest node that has a seed, in that order
+        texts = [f"{prose(seed + i, 40)} {' '.join(part)} {prose(seed + 100 + i, 40)}" for i in range(30)]
+        rows = next(shared_passages._seeded(iter([pa.record_batch({"doc_id": pa.array(range(30)), "text": texts})])))
+        return [texts[i] for i in np.argsort(rows.column("node").to_numpy())]
+
+    docs = [*by_node(words, 4000)[-2:], by_node(words[:45], 5000)[0], by_node(words[15:], 6000)[0]]
+    rows = shared_passages.find_shared_passages(table(spark, list(enumerate(docs)))).collect()
+    assert [({r["doc_id"], r["other_doc_id"]}, r["first_word"], r["n_words"]) for r in rows] == [({0, 1}, 40, 60)]
+
+
 def test_chain_skips_matches_out_of_order():
     assert shared_passages.chains([(0, 0), (10, 10), (12, 90), (20, 21)])[0] == (0, 20, 0, 21)
 
