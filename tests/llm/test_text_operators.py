@@ -97,7 +97,13 @@ def test_only_the_first_of_similar_lines_stays(spark):
     edited = f"{line[:60]}X{line[61:]}"
     docs = table(spark, [(1, f"{line}\nshort"), (2, f"{prose(4, 20)}\n{edited}"), (3, f"{line}\nshort")])
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in line_duplicates.drop_repeated_lines(docs).collect()}
-    assert got == {1: (f"{line}\nshort", 0), 2: (prose(4, 20), 1), 3: ("short", 1)}
+    assert got == {1: (f"{line}\nshort", 0), 2: (prose(4, 20), 1), 3: ("", 2)}
+
+
+def test_short_lines_go_if_they_repeat_exactly(spark):
+    docs = table(spark, [(1, "All rights reserved.\n\nOne."), (2, "Two.\n\nAll rights reserved."), (3, "All rights reserved!")])
+    got = {r["doc_id"]: r["text"] for r in line_duplicates.drop_repeated_lines(docs).collect()}
+    assert got == {1: "All rights reserved.\n\nOne.", 2: "Two.\n", 3: "All rights reserved!"}
 
 
 def test_benchmark_items_are_found_in_place(spark):
