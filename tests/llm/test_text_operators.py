@@ -106,6 +106,15 @@ def test_short_lines_go_if_they_repeat_exactly(spark):
     assert got == {1: "All rights reserved.\n\nOne.", 2: "Two.\n", 3: "All rights reserved!"}
 
 
+def test_short_lines_with_small_edits_are_repeats(spark):
+    lines = [prose(700 + i, 40)[: 30 + 2 * i].strip() + "." for i in range(26)]
+    letter = [f"{x[:12]}X{x[13:]}" for x in lines]
+    word = [f"{x[:20]}ZYXWVU{x[26:]}" for x in lines if len(x) >= 56]
+    docs = table(spark, [(1, "\n".join(lines)), (2, "\n".join(letter)), (3, "\n".join(word))])
+    got = {r["doc_id"]: r["n_removed_lines"] for r in line_duplicates.drop_repeated_lines(docs).collect()}
+    assert got == {1: 0, 2: len(letter), 3: len(word)}
+
+
 def test_benchmark_items_are_found_in_place(spark):
     items = [(i, prose(100 + i, 12 + 3 * i)) for i in range(10)]
     docs = [(i, f"{prose(200 + i, 37 + i)} {text} {prose(300 + i, 50)}") for i, text in items] + [(50, prose(400, 300))]
