@@ -122,8 +122,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles are similar, over whole texts.
 
     Returns one row per row of ``docs``: ``doc_id, n_shingles, component_id`` (smallest
-    doc_id reachable), ``kept`` (doc_id = component_id) and ``component``, a group key
-    that is null for texts without words, which are linked with nothing.  Documents with
+    doc_id reachable), ``kept`` (doc_id = component_id), ``component``, a group key
+    that is null for texts without words, which are linked with nothing, and ``row``, a
+    hash of doc_id and text.  Documents with
     equal sets count as one node from the start.  A null doc_id never names a group that
     has another.
     """
@@ -147,10 +148,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     found = connect(members, confirm, rarest, SIMILAR_PERCENT)
     groups = nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    labelled = stored(sketches.select("doc_id", "node", "size").join(groups, "node", "left"), "labelled-documents")
+    labelled = stored(sketches.select("doc_id", "row", "node", "size").join(groups, "node", "left"), "labelled-documents")
     least = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     out = labelled.join(least, "component", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
-    return out.select("doc_id", F.col("size").alias("n_shingles"), "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "component")
+    return out.select("doc_id", F.col("size").alias("n_shingles"), "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "component", "row")
 
 
 def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -163,12 +164,13 @@ def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with all columns; texts without words stay."""
     groups = near_duplicate_groups(docs).where("kept")
-    ids = groups.select("doc_id").distinct().withColumnRenamed("doc_id", "_kept")
-    # Rows that repeat a kept doc_id within its group are copies of it, so one row for each id stays.
-    kept = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    # Rows that repeat a kept doc_id within its group are copies of it; in other groups they are other documents.
+    named = groups.where("doc_id is not null").groupBy("doc_id", F.coalesce("component", "row")).agg(F.min("row").alias("_kept")).select("_kept")
+    rows = named.union(groups.where("doc_id is null").select("row")).distinct()
+    kept = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(rows, F.col("_row") == F.col("_kept"), "left_semi")
+    return kept.where("doc_id is not null").dropDuplicates(["_row"]).union(kept.where("doc_id is null")).drop("_row")
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(data_table(spark, data_dir, "documents")).drop("component")
+    return near_duplicate_groups(data_table(spark, data_dir, "documents")).drop("component", "row")
