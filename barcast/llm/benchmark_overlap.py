@@ -1,12 +1,9 @@
-"""Benchmark passages in documents, found by SimHash of item-sized windows.
-
-Every benchmark item gets a window size of about two thirds to all of its length.
-Documents are fingerprinted in windows of these sizes, a third of a window apart, and
-items at as many offsets, so a document that holds an item has a window that lines up
-with one of the item's.  A fingerprint's four 16-bit blocks are each indexed with all
-one-bit changes: two fingerprints that differ in up to 7 bits must agree in a block up
-to one bit, so none within that radius is missed.  Candidates are decided by the
-weighted share of the item's five-word shingles that the place in the document has.
+"""Benchmark passages in documents, found through the items' rarest shingles.
+
+An item is in a document if a place there has most of the weight of the item's five-word
+shingles.  Such a place can't miss all of a few shingles that together weigh more than
+what may be missing, so only these are indexed, and no place is lost.  Each of them
+that a document has lines the item up with the document, and the weighted share decides.
 """
 
 from __future__ import annotations
@@ -20,58 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.storage import data_table
-from barcast.llm.words import Words, shingles, small_batches, split_words
+from barcast.llm.words import shingles, small_batches, split_words
 
 SHINGLE_WORDS = 5
 #: An item is found where at least this share of its shingles' weight is.
 MIN_SIMILARITY = 0.75
-RADIUS = 7
 #: Items indexed at once; a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 20_000
-_BLOCK_WORDS = 100_000
-
-
-def _window(length: int) -> tuple[int, int]:
-    """Size and step of the windows for items of a length: size + step - 1 <= length."""
-    size = 1
-    while (larger := max(size + 1, size * 3 // 2)) + max(1, larger // 3) - 1 <= length:
-        size = larger
-    return size, max(1, size // 3)
-
-
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` words from each start: a bit is set if most of their hashes have it.
-
-    Bits are counted in lanes of 64-bit sums, each wide enough for ``size``, so that the
-    difference of two running sums has a window's counts side by side, overflow or not.
-    """
-    lane = next(bits for bits in (8, 16, 32) if size < 1 << bits)
-    mask = np.uint64(sum(1 << i for i in range(0, 64, lane)))
-    out = np.empty(len(starts), np.uint64)
-    cut = np.searchsorted(starts, np.arange(0, len(hashes) + _BLOCK_WORDS, _BLOCK_WORDS))
-    for low, high in zip(cut[:-1], cut[1:]):
-        if low == high:
-            continue
-        part = hashes[starts[low] : starts[high - 1] + size]
-        at = starts[low:high] - starts[low]
-        counts = np.empty((high - low, lane), np.uint64)
-        total = np.zeros(len(part) + 1, np.uint64)
-        for shift in range(lane):
-            np.cumsum((part >> np.uint64(shift)) & mask, out=total[1:])
-            counts[:, shift] = total[at + size] - total[at]
-        out[low:high] = np.packbits(counts.view(f"u{lane // 8}") > size // 2, axis=1).view(np.uint64).ravel()
-    return out
 
 
 @dataclass
 class ItemIndex:
-    """Items by window size: fingerprints with their item and offset, and block tables that lead to them."""
+    """Items with their weighted shingles, and the indexed shingles, ascending, with item and offset."""
 
     ids: list
     lengths: np.ndarray
     shingles: list[np.ndarray]
     weights: list[np.ndarray]
-    sizes: dict[int, tuple]
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
 
 
 def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
@@ -82,57 +47,37 @@ def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
     own = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
     every, counts = np.unique(np.concatenate(own), return_counts=True)
     weights = [1.0 / counts[np.searchsorted(every, s)] for s in own]  # what many items share tells little
-    groups: dict[int, list[np.ndarray]] = {}
+    parts = [np.zeros((3, 0), np.uint64)]
     for i in np.flatnonzero(lengths):
-        size, step = _window(int(lengths[i]))
-        groups.setdefault(size, []).append(np.stack([np.full(step, i), np.arange(step)], 1))
-    sizes = {}
-    for size, parts in groups.items():
-        item, offset = np.concatenate(parts).T
-        start = words.first[item] + offset
-        order = np.argsort(start, kind="stable")
-        item, offset = item[order], offset[order]
-        prints = fingerprints(words.hashes, start[order], size)
-        tables = []
-        for block in range(4):
-            value = (prints >> np.uint64(16 * block)).astype(np.uint16).astype(np.int64)
-            near = np.concatenate([value[:, None], value[:, None] ^ (1 << np.arange(16))], 1)
-            order = np.argsort(near.ravel(), kind="stable")
-            tables.append((np.searchsorted(near.ravel()[order], np.arange(65537)), order // 17))
-        sizes[size] = (prints, item, offset, tables)
-    return ItemIndex(ids, lengths, own, weights, sizes)
-
-
-def _candidates(words: Words, index: ItemIndex) -> np.ndarray:
-    """Distinct (text, item, first word) of all windows within RADIUS of an item's."""
-    n = np.diff(words.first)
-    text = np.repeat(np.arange(len(n)), n)
-    place = np.arange(len(text)) - words.first[text]
-    left = n[text] - place
-    found = [np.zeros((0, 3), np.int64)]
-    for size, (prints, item, offset, tables) in index.sizes.items():
-        starts = np.flatnonzero((place % max(1, size // 3) == 0) & (left >= size))
-        own = fingerprints(words.hashes, starts, size)
-        for block, (edges, entries) in enumerate(tables):
-            value = (own >> np.uint64(16 * block)).astype(np.uint16).astype(np.int64)
-            count = edges[value + 1] - edges[value]
-            at = np.repeat(np.arange(len(own)), count)
-            entry = entries[np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count) + edges[value[at]]]
-            near = np.bitwise_count(own[at] ^ prints[entry]) <= RADIUS
-            at, entry = starts[at[near]], entry[near]
-            found.append(np.stack([text[at], item[entry], place[at] - offset[entry]], 1))
-    return np.unique(np.concatenate(found), axis=0)
+        order = np.argsort(-weights[i], kind="stable")
+        enough = np.searchsorted(np.cumsum(weights[i][order]), (1 - MIN_SIMILARITY) * weights[i].sum() + 1e-9, side="right") + 1
+        text = hashes[first[i] : first[i + 1]]
+        offset = np.flatnonzero(np.isin(text, own[i][order[:enough]]))
+        parts.append(np.stack([text[offset], np.full(len(offset), i, np.uint64), offset.astype(np.uint64)]))
+    keys, items, offsets = np.concatenate(parts, axis=1)
+    order = np.argsort(keys, kind="stable")
+    return ItemIndex(ids, lengths, own, weights, keys[order], items[order].astype(np.int64), offsets[order].astype(np.int64))
+
+
+def _candidates(hashes: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.ndarray:
+    """Distinct (text, item, first word) where a text has an indexed shingle of an item."""
+    low = np.searchsorted(index.keys, hashes)
+    at = np.flatnonzero(np.append(index.keys, np.uint64(0))[low] == hashes) if len(index.keys) else low[:0]
+    low = low[at]
+    count = np.searchsorted(index.keys, hashes[at], side="right") - low
+    entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+    at = np.repeat(at, count)
+    text = np.searchsorted(first, at, side="right") - 1
+    return np.unique(np.stack([text, index.items[entry], at - first[text] - index.offsets[entry]], 1), axis=0)
 
 
 def match_items(column: pa.Array, index: ItemIndex) -> list[dict[int, float]]:
     """For each text, the items that it holds with their similarity."""
-    words = split_words(column)
-    candidates = _candidates(words, index)
+    hashes, first = shingles(split_words(column), SHINGLE_WORDS)
     best: list[dict[int, float]] = [{} for _ in range(len(column))]
-    hashes, first = shingles(words, SHINGLE_WORDS) if len(candidates) else (None, None)
-    for text, item, place in candidates.tolist():
+    for text, item, place in _candidates(hashes, first, index).tolist():
         length = int(index.lengths[item])
-        slack = length // 8  # words put in or left out shift the rest
+        slack = length // 4  # words put in or left out shift the rest
         low = max(0, place - slack) + first[text]
         high = min(first[text + 1], first[text] + place + max(1, length - SHINGLE_WORDS + 1) + slack)
         weights = index.weights[item]

@@ -86,6 +86,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, pairs_at_once):
     assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in got} == {i: (label[i], len(sets[i])) for i in sets}
 
 
+def test_unrelated_documents_with_one_id_both_stay(spark):
+    one, two = prose(71, 50), prose(72, 50)
+    kept = near_duplicates.keep_one_of_each(table(spark, [(1, one), (1, two), (1, f"{two} end"), (2, one), (None, prose(73, 9))]))
+    got = [(r["doc_id"], r["text"][:40]) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(1, one[:40]), (1, two[:40]), (None, prose(73, 9)[:40])], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
@@ -131,6 +138,22 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert shared_passages.common_words([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == 3
 
 
+def test_benchmark_items_with_edits_are_found():
+    items = [prose(8000 + i, 24 + i % 3 * 20) for i in range(300)]
+    index = benchmark_overlap.index_items(list(range(300)), items)
+    texts = []
+    for i, item in enumerate(items):  # a word replaced in each stretch of 24, which leaves at least 0.75 of the shingles
+        words = item.split(" ")
+        for at in range(8 + i % 8, len(words), 24):
+            words[at] = "EDIT"
+        texts.append(f"{prose(9000 + i, i % 50 + 5)} {' '.join(words)} {prose(9500 + i, 30)}")
+    found = benchmark_overlap.match_items(pa.array(texts), index)
+    held = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in (x.split(" ") for x in items)]
+    shown = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in (x.split(" ") for x in texts)]
+    expected = [[j for j, own in enumerate(held) if 4 * len(own & there) >= 3 * len(own)] for there in shown]
+    assert sum(map(len, expected)) >= 290 and [sorted(x) for x in found] == expected
+
+
 def test_two_shared_passages_far_apart_are_both_found(spark):
     one, two = prose(21, 60), prose(22, 60)
     docs = [(i, f"{prose(30 + i, 20)} {one} {prose(40 + i, 100)} {two} {prose(50 + i, 20)}") for i in range(2)]
