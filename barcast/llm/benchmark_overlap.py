@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.storage import data_table
+from barcast.llm.storage import data_table, stored
 from barcast.llm.words import shingles, small_batches, split_words
 
 SHINGLE_WORDS = 5
@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 #: Items indexed at once; a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 20_000
+#: Characters of items indexed at once, unless a single item is longer.
+CHARS_PER_PASS = 1 << 24
 
 
 @dataclass
@@ -100,26 +102,28 @@ def _matcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs``, with all columns, without the rows whose text holds a benchmark item."""
-    for index in read_benchmark(benchmark):
+    for turn, index in enumerate(read_benchmark(benchmark)):
 
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
                 yield batch.filter(pa.array([not found for found in match_items(batch.column("text"), index)], pa.bool_()))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = (stored(docs, "clean-documents") if turn else docs).mapInArrow(clean, docs.schema)
     return docs
 
 
-def read_benchmark(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[ItemIndex]:
-    """Indexes over all items, each of bounded size."""
-    parts, ids, texts = [], [], []
+def read_benchmark(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
+    """Indexes over all items, each of bounded size and built when it is asked for; at least one."""
+    ids, texts, size, any_yet = [], [], 0, False
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        if ids and (len(ids) == items_per_pass or size + len(text or "") > CHARS_PER_PASS):
+            yield index_items(ids, texts)
+            ids, texts, size, any_yet = [], [], 0, True
         ids.append(item_id)
         texts.append(text)
-        if len(ids) == items_per_pass:
-            parts.append(index_items(ids, texts))
-            ids, texts = [], []
-    return parts + [index_items(ids, texts)] if ids or not parts else parts
+        size += len(text or "")
+    if ids or not any_yet:
+        yield index_items(ids, texts)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
@@ -130,13 +134,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_per_pass:
     empty texts hold none, and so do all texts if the benchmark is empty.  The benchmark is read
     in passes of bounded size; an index of that size goes to every task.
     """
-    parts = read_benchmark(benchmark, items_per_pass)
     slim = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     kinds = "doc_id long, row long, items array<long>, similarity double"
-    found = slim.mapInArrow(_matcher(parts[0]), kinds)
-    for part in parts[1:]:
-        more = slim.mapInArrow(_matcher(part), kinds).where("similarity > 0").groupBy("row").agg(F.first("items").alias("more"), F.first("similarity").alias("other"))
-        found = found.join(more, "row", "left").select("doc_id", "row", F.concat("items", F.coalesce("more", F.array())).alias("items"), F.greatest("similarity", "other").alias("similarity"))
+    found = None
+    for index in read_benchmark(benchmark, items_per_pass):
+        if found is None:
+            found = slim.mapInArrow(_matcher(index), kinds)
+            continue
+        # Each pass is written before the next one, so that only one index is held at a time.
+        more = slim.mapInArrow(_matcher(index), kinds).where("similarity > 0").groupBy("row").agg(F.first("items").alias("more"), F.first("similarity").alias("other"))
+        found = stored(found, "benchmark-matches").join(more, "row", "left").select("doc_id", "row", F.concat("items", F.coalesce("more", F.array())).alias("items"), F.greatest("similarity", "other").alias("similarity"))
     return found.select("doc_id", "items", "similarity", (F.col("similarity") > 0).alias("contaminated"))
 
 

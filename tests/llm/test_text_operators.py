@@ -138,6 +138,12 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert shared_passages.common_words([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == 3
 
 
+def test_benchmark_passes_are_bounded_by_text(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_overlap, "CHARS_PER_PASS", 1000)
+    items = spark.createDataFrame([(i, "x" * n) for i, n in enumerate([400, 400, 400, 3000, 10])], "item_id long, text string").coalesce(1)
+    assert [index.ids for index in benchmark_overlap.read_benchmark(items)] == [[0, 1], [2], [3], [4]]
+
+
 def test_benchmark_items_with_edits_are_found():
     items = [prose(8000 + i, 24 + i % 3 * 20) for i in range(300)]
     index = benchmark_overlap.index_items(list(range(300)), items)
