@@ -185,7 +185,7 @@ def test_a_passage_is_found_beside_partial_quotes(spark):
 
     def by_node(part, seed):  # documents compared with the smallest node that has a seed, in that order
         texts = [f"{prose(seed + i, 40)} {' '.join(part)} {prose(seed + 100 + i, 40)}" for i in range(30)]
-        rows = next(shared_passages._seeded(iter([pa.record_batch({"doc_id": pa.array(range(30)), "text": texts})])))
+        rows = next(shared_passages._hashed(iter([pa.record_batch({"doc_id": pa.array(range(30)), "text": texts})])))
         return [texts[i] for i in np.argsort(rows.column("node").to_numpy())]
 
     docs = [*by_node(words, 4000)[-2:], by_node(words[:45], 5000)[0], by_node(words[15:], 6000)[0]]
