@@ -21,7 +21,7 @@ WORD = r"[A-Za-zÀ-ÿ]+"
 MIN_CHARS, MIN_COUNT = 5, 3
 #: Words of one index; a half that more words share is dealt to several tasks.
 INDEX_WORDS = 100_000
-_SEARCHED_AT_ONCE = 20_000
+_SEARCHED_AT_ONCE = 5_000
 
 
 def text_words(text: Column) -> Column:
