@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators import dedupe, features, lines
+from barcast.operators import dedupe, features, indicators, lines
 from barcast.operators.features import CHANGE_FEATURES, bar_windows, feature_rows
 from barcast.operators.lines import PRICE_COLUMNS
 from barcast.plans.workspace import fresh_area
@@ -127,3 +127,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's eight features packed in model order."""
     ft = feature_rows(windows(spark, data_dir))
     return ft.select("series", "pos", F.array(*[F.col(c) for c in CHANGE_FEATURES]).alias("features"), "label")
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages, relative strength and average true range of every deduplicated bar."""
+    return indicators.technical_indicators(dedupe.dedupe_bars(raw_lines(spark, data_dir)))
