@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 import uuid
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,24 @@ METRICS_SCHEMA = StructType(
     ]
 )
 
+PROMOTIONS_SCHEMA = StructType(
+    [
+        StructField("run_id", StringType()),
+        StructField("model_type", StringType()),
+        StructField("model_path", StringType()),
+        StructField("promoted_at", TimestampType()),
+    ]
+)
+_SCHEMAS = {"runs": RUNS_SCHEMA, "run_params": PARAMS_SCHEMA, "run_metrics": METRICS_SCHEMA, "promotions": PROMOTIONS_SCHEMA}
+
+
+class Promotion(NamedTuple):
+    """The model that serves: its logged run, type and folder."""
+
+    run_id: str
+    model_type: str
+    model_path: str
+
 
 # Appends to one table share the committer's staging folder, so runs logged from
 # parallel fits are written one at a time.
@@ -93,7 +112,7 @@ def _append_run(spark, base, run_id, experiment, run_name, started_at, now, stat
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = {"runs": RUNS_SCHEMA, "run_params": PARAMS_SCHEMA, "run_metrics": METRICS_SCHEMA}[name]
+    schema = _SCHEMAS[name]
     path = f"{store(spark, data_dir)}/{name}"
     try:
         return spark.read.schema(schema).parquet(path)
@@ -113,3 +132,16 @@ def latest_model_path(spark: SparkSession, data_dir: str, experiment: str) -> st
         .first()
     )
     return r["model_path"] if r else None
+
+
+def promote(spark: SparkSession, data_dir: str, run_id: str, model_type: str, model_path: str) -> Promotion:
+    """Record that this run's saved model serves from now on."""
+    with _APPEND_LOCK:
+        _append(spark, [(run_id, model_type, model_path, datetime.now())], PROMOTIONS_SCHEMA, f"{store(spark, data_dir)}/promotions")
+    return Promotion(run_id, model_type, model_path)
+
+
+def promoted(spark: SparkSession, data_dir: str) -> Promotion | None:
+    """The model promoted last for this data, if any."""
+    row = read_records(spark, data_dir, "promotions").orderBy(F.col("promoted_at").desc()).first()
+    return Promotion(row["run_id"], row["model_type"], row["model_path"]) if row else None

@@ -7,6 +7,7 @@ counting and scoring read them without recomputing the windows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -15,22 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
+from barcast.operators import lines, split
 from barcast.operators import model as mdl
-from barcast.operators import split
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows
 from barcast.operators.metrics import forecast_metrics as metric_table
 from barcast.plans import bars as bar_jobs
 from barcast.plans import tracking_store as ts_store
 from barcast.plans.workspace import fresh_area, materialize, series_folders
+from barcast.sources.csv_bars import read_bar_csv, write_bar_csv
 
 DEFAULT_FRACTION = 0.8
 EXPERIMENTS = {"change": "change-forest", "level": "level-forest"}
 PARALLEL_FITS = 4
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with the columns of both presets, written once for reuse."""
-    w = feature_rows(bar_windows(bar_jobs.bars(spark, data_dir)))
+def model_rows(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    """Feature rows of ``bars`` (by default the data folder's) with the columns of both presets, written once for reuse."""
+    w = feature_rows(bar_windows(bar_jobs.bars(spark, data_dir) if bars is None else bars))
     cols = ["series", "pos", "ts", "close", *CHANGE_FEATURES, *[c for c in LEVEL_FEATURES if c not in CHANGE_FEATURES], "label_original", "label"]
     return materialize(w.select(*cols))
 
@@ -90,12 +92,16 @@ def fit_and_log(
 
 
 def train_run(
-    spark: SparkSession, data_dir: str, preset: mdl.Preset = mdl.CHANGE, fraction: float = DEFAULT_FRACTION, seed: int = mdl.DEFAULT_SEED
+    spark: SparkSession, data_dir: str, preset: mdl.Preset = mdl.CHANGE, fraction: float = DEFAULT_FRACTION, seed: int = mdl.DEFAULT_SEED,
+    bars: DataFrame | None = None,
 ) -> tuple[dict, PipelineModel]:
-    """Split at ``fraction`` of the time, fail early on an empty side, then fit, evaluate, save and log."""
+    """Split at ``fraction`` of the time, fail early on an empty side, then fit, evaluate, save and log.
+
+    The bars are the data folder's unless given; models and run records are kept under its name.
+    """
     if not 0 < fraction < 1:
         raise ValueError("train fraction must be strictly between 0 and 1")
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, bars)
     cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
     train_n, _ = split.split_counts(rows, cut)
     return fit_and_log(
@@ -126,6 +132,28 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_frame(spark, result)
 
 
+def train_on_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Train, test and save the change forest on bar files alone (see :func:`read_bar_csv` for ``path``).
+
+    One row: lines read, valid bars, rows on either side of the split, price errors on the
+    test side and the model's folder.  Raises an error before fitting if the files have no
+    feature rows or a side of the split is empty.
+    """
+    typed = lines.typed_lines(lines.with_series(read_bar_csv(spark, path), "bars"))
+    typed = materialize(typed.select("series", "ts", *lines.PRICE_COLUMNS, "valid"))
+    counts = typed.agg(F.count("*").alias("n_lines"), F.count_if("valid").alias("n_bars")).first()
+    name = path if isinstance(path, str) else " ".join(path)
+    result, _ = train_run(spark, name, bars=typed.where("valid").drop("valid"))
+    return _run_frame(spark, result).drop("run_id").select(F.lit(counts["n_lines"]).cast("long").alias("n_lines"), F.lit(counts["n_bars"]).cast("long").alias("n_bars"), "*")
+
+
+def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bar feed as CSV files and train on these files alone."""
+    path = fresh_area(spark, "bar-csv", data_dir)
+    write_bar_csv(bar_jobs.raw_lines(spark, data_dir).select("series", *lines.RAW_CELLS), path)
+    return train_on_csv(spark, path)
+
+
 def train_evaluate_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level preset: forest on lagged levels and moving averages, predicting the next close."""
     result, _ = train_run(spark, data_dir, mdl.LEVEL)
@@ -236,8 +264,8 @@ COMPARED = {
 }
 
 
-def compare_models(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
-    """Forest, linear regression, boosted trees and no-change on one split; each fit logged as a run."""
+def fit_compared(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> tuple[dict[str, dict], DataFrame]:
+    """Fit and log each model of ``COMPARED`` on one split; the runs by model type, and the test rows."""
     rows = model_rows(spark, data_dir)
     cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
     train_n, _ = split.split_counts(rows, cut)
@@ -246,10 +274,16 @@ def compare_models(spark: SparkSession, data_dir: str, fraction: float = DEFAULT
     def one(item):
         name, preset = item
         result, _ = fit_and_log(spark, data_dir, train, test, preset, fraction, "model-compare", name, train_n)
-        return (name, int(result["test_rows"]), result["rmse"], result["mae"], result["r2"])
+        return name, result
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        out = list(pool.map(one, COMPARED.items()))
+        return dict(pool.map(one, COMPARED.items())), test
+
+
+def compare_models(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Forest, linear regression, boosted trees and no-change on one split; each fit logged as a run."""
+    runs, test = fit_compared(spark, data_dir, fraction)
+    out = [(name, int(r["test_rows"]), r["rmse"], r["mae"], r["r2"]) for name, r in runs.items()]
     naive = naive_errors(test)
     out.append(("naive", int(naive["n"]), naive["rmse"], naive["mae"], naive["r2"]))
     return spark.createDataFrame(out, "model string, test_rows bigint, rmse double, mae double, r2 double")
@@ -398,3 +432,26 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model, _ = current_model(spark, data_dir)
     return answer(read_table(spark, data_dir, "predict_requests", spread=True), model).drop("body")
+
+
+def promote_best(spark: SparkSession, data_dir: str) -> ts_store.Promotion:
+    """Fit the competing models and promote the one with the lowest test error, the first of equal ones."""
+    runs, _ = fit_compared(spark, data_dir)
+    name = min(runs, key=lambda n: float("inf") if runs[n]["rmse"] is None else runs[n]["rmse"])
+    return ts_store.promote(spark, data_dir, runs[name]["run_id"], name, runs[name]["model_path"])
+
+
+def promote_and_serve(spark: SparkSession, data_dir: str, retrain: bool = False) -> DataFrame:
+    """Answer every prediction request with the promoted model, named on each row.
+
+    If no model was promoted for this data yet, or with ``retrain``, competing models are
+    fitted first and the best one is promoted.  Later calls, from any session that shares the
+    checkpoint folder, serve the recorded model without training.
+    """
+    from barcast.sources.tables import read_table
+    from barcast.streaming.serving import score_requests as answer
+
+    chosen = None if retrain else ts_store.promoted(spark, data_dir)
+    chosen = chosen or promote_best(spark, data_dir)
+    answers = answer(read_table(spark, data_dir, "predict_requests", spread=True), mdl.load(chosen.model_path)).drop("body")
+    return answers.withColumns({"model_type": F.lit(chosen.model_type), "run_id": F.lit(chosen.run_id)})
