@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.parsing import finite, number_columns
 from barcast.operators.metrics import metric_columns
 
 LATENCY_ACCURACY = 10_000
@@ -110,3 +111,32 @@ def model_in_service(log: DataFrame, runs: DataFrame, latest_metrics: DataFrame)
     r = runs.select(F.col("run_id").alias("model_version"), "experiment", "status")
     rmse = latest_metrics.where(F.col("key") == "rmse").select(F.col("run_id").alias("model_version"), F.col("value").alias("rmse"))
     return usage.join(r, "model_version", "left").join(rmse, "model_version", "left")
+
+
+def judged_answers(log: DataFrame, bars: DataFrame, first_of_day: DataFrame | None = None) -> DataFrame:
+    """Served forecasts with ``entry``, the current close as sent, and ``actual``, the close that followed.
+
+    Only answers where the forecast is finite and both closes are finite and above 0 are kept.
+    """
+    kept = ["request_id", "series", "served_at", "model_version", finite("predicted_close").alias("predicted_close")]
+    served = number_columns(log, {"entry": "current_close"}, kept).where("predicted_close IS NOT NULL AND entry > 0")
+    return match_next_bar(served, bars, first_of_day=first_of_day).where("actual > 0")
+
+
+def trade_results(answers: DataFrame) -> DataFrame:
+    """Per model and day, what acting on each forecast would have gained, without costs.
+
+    ``answers`` come from :func:`judged_answers`.  A forecast above the entry buys, one below
+    sells short, and the position is closed at ``actual``.  Beside each day stand the model's
+    gains up to it and how far they lie below their highest point, which is at least 0.
+    """
+    up, change = F.col("predicted_close") > F.col("entry"), F.col("actual") / F.col("entry") - 1
+    trades = answers.where("predicted_close != entry").select(
+        "model_version", F.to_date("served_at").alias("day"), F.when(up, change).otherwise(-change).alias("gain"),
+        F.when(up, F.col("actual") > F.col("entry")).otherwise(F.col("actual") < F.col("entry")).alias("hit"),
+    )
+    days = trades.groupBy("model_version", "day").agg(F.count("*").alias("n_trades"), F.count_if("hit").alias("n_hits"), F.sum("gain").alias("day_return"))
+    so_far = Window.partitionBy("model_version").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("total_return", F.sum("day_return").over(so_far))
+    fall = F.greatest(F.max("total_return").over(so_far), F.lit(0.0)) - F.col("total_return")
+    return days.withColumn("drawdown", F.when(fall < 1e-12, 0.0).otherwise(fall))

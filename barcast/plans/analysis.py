@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
-from barcast.operators import fill, resample, split, stats
+from barcast.operators import fill, lead_lag, resample, split, stats
 from barcast.operators.features import CHANGE_FEATURES
 from barcast.operators.metrics import forecast_metrics
 from barcast.plans import bars as bar_jobs
@@ -16,6 +16,10 @@ from barcast.plans.workspace import materialize
 DEFAULT_FRACTION = 0.8
 
 
+#: The series that follows the whole market.
+BROAD_INDEX = "IDXW"
+
+
 def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_jobs.dedupe_bars(spark, data_dir).drop("n_lines", "received_at")
 
@@ -167,3 +171,8 @@ def drift_alerts(spark: SparkSession, data_dir: str, threshold: float = stats.PS
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday gaps of more than five minutes between consecutive deduplicated bars (halts)."""
     return resample.intraday_gaps(deduped(spark, data_dir), 300)
+
+
+def index_lead(spark: SparkSession, data_dir: str, index: str = BROAD_INDEX) -> DataFrame:
+    """Per series, how the broad index's moves go with its return now and one bar later."""
+    return lead_lag.index_lead(deduped(spark, data_dir).where("close > 0"), index)

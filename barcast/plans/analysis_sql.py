@@ -196,3 +196,20 @@ DRIFT_ALERTS_SQL = (
     + FEATURE_DRIFT_BY_MONTH_SQL
     + ") AS monthly WHERE psi >= 0.1"
 )
+
+# Correlation of the broad index's moves with each series' return, now and one bar later.
+INDEX_LEAD_SQL = DEDUPED_SQL + """,
+closes AS (SELECT series, ts, close FROM deduped WHERE close > 0),
+levels AS (
+  SELECT b.series, b.ts, b.close, i.close AS level
+  FROM (SELECT *, ts + INTERVAL 60 SECOND AS until FROM closes WHERE series <> 'IDXW') b
+  ASOF LEFT JOIN (SELECT ts, close FROM closes WHERE series = 'IDXW') i ON i.ts < b.until),
+moves AS (
+  SELECT series, close / lag(close) OVER w - 1 AS ret, level / lag(level) OVER w - 1 AS index_ret, lead(close) OVER w / close - 1 AS next_ret
+  FROM levels WINDOW w AS (PARTITION BY series ORDER BY ts)),
+kept AS (SELECT * FROM moves WHERE ret IS NOT NULL AND index_ret IS NOT NULL AND next_ret IS NOT NULL)
+SELECT series, count(*) AS n_rows,
+  CASE WHEN min(index_ret) < max(index_ret) AND min(ret) < max(ret) THEN corr(index_ret, ret) END AS corr_same,
+  CASE WHEN min(index_ret) < max(index_ret) AND min(next_ret) < max(next_ret) THEN corr(index_ret, next_ret) END AS corr_next
+FROM kept GROUP BY series
+"""

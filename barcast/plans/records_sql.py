@@ -95,3 +95,28 @@ SELECT date_trunc('hour', served_at) AS hour, count(*) AS n_served, count(error)
   avg(prediction_latency_ms) FILTER (WHERE prediction_latency_ms IS NOT NULL AND NOT isnan(prediction_latency_ms)) AS mean_latency_ms
 FROM log GROUP BY ALL
 """
+
+# Served forecasts with the close they started from and the one that followed.
+JUDGED_ANSWERS_SQL = DEDUPED_SQL + r""",
+log AS (SELECT DISTINCT ON (request_id) *, trim(current_close, ' ' || chr(9)) AS entry_text FROM serve_log),
+served AS (
+  SELECT request_id, series, model_version, CAST(served_at AS TIMESTAMP) AS served_at, CAST(served_at AS TIMESTAMP) - INTERVAL 60 SECOND AS t0,
+    predicted_close, CASE WHEN regexp_full_match(entry_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(entry_text AS DOUBLE) END AS entry
+  FROM log WHERE isfinite(predicted_close)),
+judged AS (
+  SELECT s.*, d.close AS actual FROM served s ASOF JOIN deduped d ON s.series = d.series AND d.ts > s.t0
+  WHERE isfinite(s.entry) AND s.entry > 0 AND d.close > 0)
+"""
+
+# Gains of acting on the served forecasts, per model and day, with the running total and its fall from the peak.
+TRADE_SERVED_FORECASTS_SQL = JUDGED_ANSWERS_SQL + """,
+trades AS (
+  SELECT model_version, CAST(served_at AS DATE) AS day, sign(predicted_close - entry) AS side, actual / entry - 1 AS change
+  FROM judged WHERE predicted_close <> entry),
+days AS (
+  SELECT model_version, day, count(*) AS n_trades, count(*) FILTER (WHERE side * change > 0) AS n_hits, sum(side * change) AS day_return
+  FROM trades GROUP BY ALL),
+totals AS (SELECT *, sum(day_return) OVER (PARTITION BY model_version ORDER BY day) AS total_return FROM days),
+falls AS (SELECT *, greatest(max(total_return) OVER (PARTITION BY model_version ORDER BY day), 0) - total_return AS fall FROM totals)
+SELECT model_version, day, n_trades, n_hits, day_return, total_return, CASE WHEN fall < 1e-12 THEN 0.0 ELSE fall END AS drawdown FROM falls
+"""

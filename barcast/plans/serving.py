@@ -51,3 +51,12 @@ def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served forecasts beside the close they started from and the one that followed."""
+    first = dedupe.first_bar_of_day(bar_jobs.raw_lines(spark, data_dir))
+    return serving.judged_answers(serve_log(spark, data_dir), analysis.deduped(spark, data_dir), first)
+
+
+def trade_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate, return and fall from the peak of acting on the served forecasts, per model and day."""
+    return serving.trade_results(judged_answers(spark, data_dir))

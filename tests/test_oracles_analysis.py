@@ -27,6 +27,7 @@ CASES = [
     ("feature_drift", analysis.feature_drift, analysis_sql.FEATURE_DRIFT_SQL),
     ("feature_drift_by_month", analysis.feature_drift_by_month, analysis_sql.FEATURE_DRIFT_BY_MONTH_SQL),
     ("drift_alerts", analysis.drift_alerts, analysis_sql.DRIFT_ALERTS_SQL),
+    ("index_lead", analysis.index_lead, analysis_sql.INDEX_LEAD_SQL),
     ("bar_gaps", analysis.bar_gaps, analysis_sql.BAR_GAPS_SQL),
     ("event_bars", events.event_bars, analysis_sql.EVENT_BARS_SQL),
     ("event_features", events.event_features, analysis_sql.EVENT_FEATURES_SQL),
