@@ -19,7 +19,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES
@@ -136,6 +136,25 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of a saved forest as rows: tree, node, split and the mean label of its training rows."""
+    nodes = spark.read.parquet(f"{path}/stages/*RandomForest*/data")
+    n = F.col("nodeData")
+    return nodes.select(
+        F.col("treeID").alias("tree_id"),
+        n["id"].alias("node_id"),
+        (n["leftChild"] < 0).alias("is_leaf"),
+        n["prediction"].alias("prediction"),
+        n["impurity"].alias("impurity"),
+        n["gain"].alias("gain"),
+        n["rawCount"].alias("n_rows"),
+        n["leftChild"].alias("left_child"),
+        n["rightChild"].alias("right_child"),
+        F.when(n["leftChild"] >= 0, n["split"]["featureIndex"]).alias("feature_index"),
+        F.when(n["leftChild"] >= 0, n["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
+    )
+
+
 def forest_importances(model: PipelineModel, preset: Preset = CHANGE) -> list[tuple[str, int, float]]:
     """Impurity-decrease importance of each feature, normalised to sum to 1 (0 without splits)."""
     imp = model.stages[-1].featureImportances.toArray()

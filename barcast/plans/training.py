@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
-from barcast.operators import lines, split
+from barcast.operators import direction, intervals, lines, reasons, split
 from barcast.operators import model as mdl
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows
 from barcast.operators.metrics import forecast_metrics as metric_table
@@ -228,21 +228,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the saved forest as rows: tree, node, split and leaf value."""
     _, path = current_model(spark, data_dir)
-    nodes = spark.read.parquet(f"{path}/stages/*RandomForest*/data")
-    n = F.col("nodeData")
-    return nodes.select(
-        F.col("treeID").alias("tree_id"),
-        n["id"].alias("node_id"),
-        (n["leftChild"] < 0).alias("is_leaf"),
-        n["prediction"].alias("prediction"),
-        n["impurity"].alias("impurity"),
-        n["gain"].alias("gain"),
-        n["rawCount"].alias("n_rows"),
-        n["leftChild"].alias("left_child"),
-        n["rightChild"].alias("right_child"),
-        F.when(n["leftChild"] >= 0, n["split"]["featureIndex"]).alias("feature_index"),
-        F.when(n["leftChild"] >= 0, n["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
-    )
+    return mdl.saved_nodes(spark, path)
 
 
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +420,58 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer(read_table(spark, data_dir, "predict_requests", spread=True), model).drop("body")
 
 
+def train_direction(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Learn whether the next close rises, falls or stays, rare directions weighted up, and judge it for each.
+
+    The forest has the settings and features of the change preset.  It is saved and logged
+    as a run; a side of the split without rows raises an error before fitting.
+    """
+    started, rows = datetime.now(), model_rows(spark, data_dir)
+    cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
+    train_n, test_n = split.split_counts(rows, cut)
+    train, test = rows.where(in_range(None, cut)), rows.where(in_range(cut, None))
+    weights = direction.class_weights(train)
+    run_id = ts_store.new_run_id()
+    model = direction.fit_direction(train, mdl.CHANGE, weights)
+    path = mdl.save(model, ts_store.model_dir(spark, data_dir, run_id))
+    found = direction.judge_directions(model, test)
+    metrics = {f"{name}_{d}": found[d][name] for d in direction.DIRECTIONS for name in ("precision", "recall")}
+    params = run_params(mdl.CHANGE, fraction) | {"model_type": "random_forest_classifier"}
+    ts_store.log_run(spark, data_dir, run_id, "direction", "direction_forest", started, params, {"train_rows": train_n, "test_rows": test_n, **metrics}, path)
+    out = [(d, *weights[d], *found[d].values()) for d in direction.DIRECTIONS]
+    return spark.createDataFrame(out, "direction string, train_rows long, weight double, test_rows long, predicted_rows long, precision double, recall double")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Price forecasts of the later rows, each with a range that should hold the next close nine times in ten.
+
+    The time before the test period is split again: the model is fitted on the earlier part,
+    and its errors on the later one, the calibration rows, set the ranges.  The widths are
+    saved in the model's folder.  An empty part raises an error before fitting.
+    """
+    rows = model_rows(spark, data_dir)
+    cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
+    split.split_counts(rows, cut)
+    before = rows.where(in_range(None, cut))
+    inner = split.cutoff_seconds(split.time_bounds(before), fraction)
+    train_n, _ = split.split_counts(before, inner)
+    result, model = fit_and_log(
+        spark, data_dir, before.where(in_range(None, inner)), rows.where(in_range(cut, None)), mdl.CHANGE, fraction, "intervals", "interval_forest", train_n
+    )
+    period = F.when(wall_seconds("ts") > cut, "test").otherwise("calibration").alias("period")
+    scored = mdl.score(model, rows.where(in_range(inner, None))).select("series", "pos", "ts", period, "close", "label_original", "forecast")
+    path = f"{result['model_path']}/widths"
+    intervals.interval_widths(scored.where("period = 'calibration'")).write.parquet(path)
+    return intervals.apply_widths(scored, spark.read.parquet(path))
+
+
+def forecast_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature pushed the predicted change of every feature row up or down."""
+    model, path = current_model(spark, data_dir)
+    nodes = mdl.saved_nodes(spark, path).collect()
+    return reasons.prediction_shares(model, nodes, model_rows(spark, data_dir), ["series", "pos", "ts"])
+
+
 def promote_best(spark: SparkSession, data_dir: str) -> ts_store.Promotion:
     """Fit the competing models and promote the one with the lowest test error, the first of equal ones."""
     runs, _ = fit_compared(spark, data_dir)

@@ -40,3 +40,11 @@ def test_daily_top_movers_limits_before_the_shuffle(spark, small_dir):
 def test_request_decoding_stays_in_the_jvm(spark, small_dir):
     p = plan(requests.pair_features(spark, small_dir))
     assert "EvalPython" not in p and "from_json" in p
+
+
+def test_autocorrelation_of_a_series_that_never_moves(spark):
+    from barcast.operators.stats import return_autocorrelation
+
+    rows = [("flat", 0.0, 1.0), ("flat", 0.0, 2.0), ("ONE", 1.0, 1.0), ("up", 1.0, 2.0), ("up", 2.0, 4.0)]
+    got = return_autocorrelation(spark.createDataFrame(rows, "series string, diff_close double, label double")).collect()
+    assert {r["series"]: r["rho"] and round(r["rho"], 9) for r in got} == {"flat": None, "ONE": None, "up": 1.0}
