@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import wall_seconds
-from barcast.operators import dedupe, serving, stats, tracking
+from barcast.operators import change_points, dedupe, serving, stats, tracking
 from barcast.plans import analysis
 from barcast.plans import bars as bar_jobs
 from barcast.plans import requests as request_jobs
@@ -60,3 +60,9 @@ def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, return and fall from the peak of acting on the served forecasts, per model and day."""
     return serving.trade_results(judged_answers(spark, data_dir))
+
+
+def error_change_points(spark: SparkSession, data_dir: str, limit: float = change_points.LIMIT) -> DataFrame:
+    """When each served model began to do worse than forecasting no change."""
+    worse = F.abs(F.col("actual") - F.col("predicted_close")) - F.abs(F.col("actual") - F.col("entry"))
+    return change_points.change_points(judged_answers(spark, data_dir).withColumn("loss", worse / F.col("entry")), limit)
