@@ -184,3 +184,15 @@ FROM features
 MERGE_BAR_CORRECTIONS_SQL = DEDUPED_SQL + """
 SELECT series, ts, open, high, low, close, volume, received_at FROM deduped
 """
+
+# Series without a live line for ten minutes of the session: since when, and when they came back.
+SILENT_SERIES_SQL = TYPED_LINES_SQL + """,
+live AS (SELECT DISTINCT series, received_at FROM valid WHERE received_at - ts < INTERVAL 10 MINUTE),
+gaps AS (
+  SELECT series, received_at AS silent_since, received_at + INTERVAL 10 MINUTE AS alert_at,
+    lead(received_at) OVER (PARTITION BY series ORDER BY received_at) AS resumed_at
+  FROM live)
+SELECT * FROM gaps
+WHERE (resumed_at IS NULL OR resumed_at > alert_at) AND CAST(alert_at AS TIME) BETWEEN TIME '09:15:00' AND TIME '15:30:00'
+  AND alert_at <= (SELECT max(CAST(received_at AS TIMESTAMP)) FROM bar_lines)
+"""
