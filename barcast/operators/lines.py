@@ -87,56 +87,31 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per series, counts of each defect in the raw lines.
 
-    Three aggregations share one scan: per series over lines, per distinct line, and
-    per (series, ts) over distinct valid lines for corrections.  Each groups on keys
-    much finer than a series, except the final per-series sums, which combine
-    map-side before the shuffle.
+    One scan: equal lines collapse first, then the lines of each bar, then each series.
+    Lines of one bar that differ in any cell, arrival included, make it a corrected one.
     """
-    t = typed_lines(raw)
-    per_line = t.groupBy("series").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("ts").isNull()).alias("n_bad_time"),
-        F.count_if(F.col("ts").isNotNull() & F.col("close").isNull()).alias("n_bad_close"),
-        F.count_if(
-            F.col("valid")
-            & (F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("volume").isNull())
-        ).alias("n_missing_other"),
-        F.count_if(F.col("valid") & (F.col("high") < F.col("low"))).alias("n_high_below_low"),
-        F.count_if(
-            F.col("valid")
-            & (F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_SECONDS * 1_000_000)
-        ).alias("n_late"),
-    )
     # A line's identity is a SHA-256 digest of all its cells (nulls kept distinct
     # from empty text), so the shuffle carries 32 bytes per line, not whole lines.
     cells = [F.col(c).cast("string").alias(c) if t.startswith("timestamp") else F.col(c) for c, t in raw.dtypes]
-    digest = F.sha2(F.to_json(F.struct(*cells)), 256)
-    distinct_lines = (
-        raw.select("series", digest.alias("line")).groupBy("series", "line").agg(F.count("*").alias("copies"))
-        .groupBy("series").agg(F.count("*").alias("n_distinct"))
-    )
-    corrected = (
-        t.where("valid")
-        .select("series", "ts", *PRICE_COLUMNS)
-        .distinct()
-        .groupBy("series", "ts").agg(F.count("*").alias("versions"))
-        .where("versions > 1")
-        .groupBy("series").agg(F.count("*").alias("n_corrected"))
-    )
-    return (
-        per_line.join(distinct_lines, "series", "left")
-        .join(corrected, "series", "left")
-        .select(
-            "series",
-            "n_lines",
-            (F.col("n_lines") - F.col("n_distinct")).alias("n_repeats"),
-            "n_bad_time",
-            "n_bad_close",
-            "n_missing_other",
-            "n_high_below_low",
-            F.coalesce("n_corrected", F.lit(0)).cast("bigint").alias("n_corrected"),
-            "n_late",
-        )
+    t = typed_lines(raw.withColumn("_line", F.sha2(F.to_json(F.struct(*cells)), 256)))
+    valid = F.col("valid")
+    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("volume").isNull()
+    defects = {
+        "n_bad_time": F.col("ts").isNull(),
+        "n_bad_close": F.col("ts").isNotNull() & F.col("close").isNull(),
+        "n_missing_other": valid & missing,
+        "n_high_below_low": valid & (F.col("high") < F.col("low")),
+        "n_late": valid & (F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_SECONDS * 1_000_000),
+    }
+    bar = F.when(valid, F.col("ts")).alias("bar")
+    distinct = t.groupBy("series", bar, "_line").agg(F.count("*").alias("n_lines"), *[F.count_if(found).alias(n) for n, found in defects.items()])
+    sums = [F.sum(n).alias(n) for n in ("n_lines", *defects)]
+    per_bar = distinct.groupBy("series", "bar").agg(F.count("*").alias("n_distinct"), *sums)
+    corrected = F.count_if(F.col("bar").isNotNull() & (F.col("n_distinct") > 1)).alias("n_corrected")
+    report = per_bar.groupBy("series").agg(F.sum("n_distinct").alias("n_distinct"), corrected, *sums)
+    return report.select(
+        "series", "n_lines", (F.col("n_lines") - F.col("n_distinct")).alias("n_repeats"),
+        "n_bad_time", "n_bad_close", "n_missing_other", "n_high_below_low", "n_corrected", "n_late",
     )
 
 

@@ -96,7 +96,7 @@ per_line AS (
 distinct_lines AS (SELECT series, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM bar_lines) GROUP BY series),
 corrected AS (
   SELECT series, count(*) AS n_corrected FROM (
-    SELECT series, ts FROM (SELECT DISTINCT series, ts, open, high, low, close, volume FROM valid)
+    SELECT series, ts FROM (SELECT DISTINCT * FROM valid)
     GROUP BY series, ts HAVING count(*) > 1) GROUP BY series)
 SELECT p.series, p.n_lines, p.n_lines - d.n_distinct AS n_repeats, p.n_bad_time, p.n_bad_close, p.n_missing_other,
   p.n_high_below_low, coalesce(c.n_corrected, 0) AS n_corrected, p.n_late

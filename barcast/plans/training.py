@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
 from barcast.operators import direction, intervals, lines, reasons, split
 from barcast.operators import model as mdl
-from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows
+from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows, latest_bars
 from barcast.operators.metrics import forecast_metrics as metric_table
 from barcast.plans import bars as bar_jobs
 from barcast.plans import tracking_store as ts_store
+from barcast.plans.analysis import BROAD_INDEX
 from barcast.plans.workspace import fresh_area, materialize, series_folders
 from barcast.sources.csv_bars import read_bar_csv, write_bar_csv
 
@@ -472,6 +473,18 @@ def forecast_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.prediction_shares(model, nodes, model_rows(spark, data_dir), ["series", "pos", "ts"])
 
 
+def index_forecast(spark: SparkSession, data_dir: str, series: str = BROAD_INDEX) -> DataFrame:
+    """The next close of one series, asked for as a caller of the service does: by its last two bars alone."""
+    from barcast.sources.rows import request_rows
+    from barcast.streaming.serving import score_requests as answer
+
+    model, _ = current_model(spark, data_dir)
+    newest = latest_bars(bar_jobs.bars(spark, data_dir).where(F.col("series") == series)).orderBy("rank").collect()  # two rows at most
+    current, previous = ([{c: r[c] for c in lines.PRICE_COLUMNS if r[c] is not None} for r in newest] + [{}, {}])[:2]
+    requests = request_rows(spark, [(series, current, previous)] if newest else [])
+    return answer(requests, model).select(F.col("request_id").alias("series"), "predicted_next_close", "error")
+
+
 def promote_best(spark: SparkSession, data_dir: str) -> ts_store.Promotion:
     """Fit the competing models and promote the one with the lowest test error, the first of equal ones."""
     runs, _ = fit_compared(spark, data_dir)
