@@ -12,7 +12,7 @@ from barcast.llm.storage import stored
 #: Buckets with at most this many pairs across components have all of them compared.
 PAIRS_AT_ONCE = 500
 #: Pivots of each larger bucket.
-PIVOTS = 8
+PIVOTS = 2
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -62,27 +62,34 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], rares
         return found
     large = left.where(f"pairs > {PAIRS_AT_ONCE}")
     tests = _with_pivots(large, [F.xxhash64("node", "bucket", F.lit(i)) for i in range(PIVOTS)])
-    tests = tests.union(_across(left.where(f"pairs <= {PAIRS_AT_ONCE}")).select(tests.columns))
+    tests = tests.union(_across(left.where(f"pairs <= {PAIRS_AT_ONCE}"), percent).select(tests.columns))
     links = links.union(_confirmed(tests.where(close), confirm))
     found = stored(components(links), "components")
     if large.isEmpty():
         return found
     left = _open(large.select(shared.columns), found)
-    few = _across(left.where(f"pairs <= {PAIRS_AT_ONCE}")).where(close).select("node", "other")
+    few = _across(left.where(f"pairs <= {PAIRS_AT_ONCE}"), percent).where(close).select("node", "other")
     crowd = left.where(f"pairs > {PAIRS_AT_ONCE}").select("node").distinct()
     # Sets have no more in common than what follows the first shingle that they share.
     enough = f"{100 + percent} * least(size - at, other_size - other_at) >= {percent} * (size + other_size)"
-    fine = _across(_open(rarest(crowd), found)).where(enough).select("node", "other")
+    fine = _across(_open(rarest(crowd), found), percent).where(enough).select("node", "other")
     return stored(components(links.union(_confirmed(few.union(fine), confirm))), "components")
 
 
 _OTHER = {"node": "other", "size": "other_size", "component": "other_component"}
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Pairs of members of a bucket that are in different components; members of one never meet."""
-    parts = members.select("bucket", "component").distinct()
-    parts = parts.join(parts.withColumnRenamed("component", "other_component"), "bucket").where("component < other_component")
+def _across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of a bucket that are in different components; members of one never meet.
+
+    Members meet only if the largest set of each side could have enough in common with the
+    smallest of the other for ``percent`` similarity, so most components are never expanded.
+    """
+    shared = F.col("size") - (F.col("at") if "at" in members.columns else F.lit(0))  # members from the bucket's shingle on
+    parts = members.groupBy("bucket", "component").agg(F.max(shared).alias("most"), F.min("size").alias("least"))
+    others = parts.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("component", "most", "least")))
+    could = f"{100 + percent} * least(most, other_most) >= {percent} * (least + other_least)"
+    parts = parts.join(others, "bucket").where("component < other_component").where(could).select("bucket", "component", "other_component")
     others = members.select("bucket", *(F.col(c).alias(_OTHER.get(c, f"other_{c}")) for c in members.columns if c != "bucket"))
     return parts.join(members, ["bucket", "component"]).join(others, ["bucket", "other_component"])
 

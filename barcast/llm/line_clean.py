@@ -51,7 +51,7 @@ def line_fault(line: Column) -> Column:
     marked = line.rlike(f"[{SYMBOLS}{SEPARATORS}]")
     return (
         F.when(marked & (separators >= MENU_SEPARATORS) & (gaps + 1 <= separators * (MENU_WORDS + 1)), "navigation")
-        .when((F.length(line) <= BOILERPLATE_MAX_CHARS) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})"), "boilerplate")
+        .when((F.length(line) <= BOILERPLATE_MAX_CHARS) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b"), "boilerplate")
         .when(marked & (symbols > MAX_SYMBOL_SHARE * _visible(line)), "punctuation")
         .when(~line.contains(".") & (gaps >= MAX_WORDS_UNPUNCTUATED) & ~line.rlike("[!?…。！？:;]"), "punctuation")
     )

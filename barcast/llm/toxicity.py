@@ -20,8 +20,9 @@ FEATURE_BITS = 20
 #: The model is fitted on at most this many labelled documents, those with the smallest hash of their doc_id.
 TRAIN_ROWS = 20_000
 EPOCHS = 2
-#: Toxic documents are few; an error on one counts this many times.
-TOXIC_WEIGHT = 8.0
+#: Toxic documents are few; an error on one counts this many times.  This and the rates below did best on a
+#: quarter of the training rows that was set apart for choosing them.
+TOXIC_WEIGHT = 4.0
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 8.0, 1.0
 
 
@@ -75,7 +76,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> np.ndar
     sample = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample.withColumn("turn", turn).orderBy("turn").limit(rows)
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("turn", "text", F.col("toxic").cast("double").alias("toxic"))
-    fitted = texts.coalesce(1).mapInArrow(_fit, "feature long, weight double").toPandas()
+    # The join runs in many tasks; only the sample goes to the one that fits.
+    fitted = texts.repartition(1).mapInArrow(_fit, "feature long, weight double").toPandas()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[fitted["feature"]] = fitted["weight"]
     return weights
