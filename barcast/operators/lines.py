@@ -115,17 +115,21 @@ def quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def ohlc_violations(raw: DataFrame) -> DataFrame:
-    """Valid lines whose open, high, low and close contradict each other; first broken rule."""
-    t = typed_lines(raw).where("valid")
+def broken_rule() -> Column:
+    """The first way in which open, high, low and close contradict each other; null if they don't."""
     o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
-    rule = (
+    return (
         F.when(h < lo, "high_below_low")
         .when((o > h) | (o < lo), "open_outside")
         .when((c > h) | (c < lo), "close_outside")
     )
+
+
+def ohlc_violations(raw: DataFrame) -> DataFrame:
+    """Valid lines whose open, high, low and close contradict each other; first broken rule."""
+    t = typed_lines(raw).where("valid")
     return (
-        t.select("series", "ts", "open", "high", "low", "close", "received_at", rule.alias("rule"))
+        t.select("series", "ts", "open", "high", "low", "close", "received_at", broken_rule().alias("rule"))
         .where(F.col("rule").isNotNull())
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.timecols import from_wall_seconds, wall_seconds
-from barcast.operators import direction, intervals, lines, reasons, split
+from barcast.operators import clean, dedupe, direction, intervals, lines, reasons, split
 from barcast.operators import model as mdl
 from barcast.operators.features import CHANGE_FEATURES, LEVEL_FEATURES, bar_windows, feature_rows, last_bar_windows, latest_bars
 from barcast.operators.metrics import forecast_metrics as metric_table
@@ -276,6 +277,52 @@ def compare_models(spark: SparkSession, data_dir: str, fraction: float = DEFAULT
     return spark.createDataFrame(out, "model string, test_rows bigint, rmse double, mae double, r2 double")
 
 
+def _widened(preset: mdl.Preset) -> mdl.Preset:
+    return replace(preset, features=(*preset.features, *clean.INDICATOR_FEATURES))
+
+
+#: What training on clean bars is judged by: today's forest, and two models that also know the indicators.
+IMPROVED = {"baseline": mdl.CHANGE, "random_forest": _widened(COMPARED["random_forest"]), "gbt": _widened(COMPARED["gbt"])}
+
+
+def train_improved(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Train on clean bars with chart indicators, and compare with the forest trained on the bars as sent.
+
+    All models are fitted up to one cutoff and judged on the clean rows after it, beside a
+    forecast of no change.  Each fit is logged as a run; the best model alone is saved.  A
+    model without training rows, or a test side without rows, raises an error before fitting.
+    """
+    bars = materialize(clean.clean_bars(dedupe.dedupe_bars(bar_jobs.raw_lines(spark, data_dir))))
+    columns = ["series", "pos", "ts", "close", *CHANGE_FEATURES, *clean.INDICATOR_FEATURES, "label_original", "label"]
+    rows = materialize(clean.indicator_rows(bars).select(*columns))
+    cut = split.cutoff_seconds(split.time_bounds(rows), fraction)
+    clean_n, _ = split.split_counts(rows, cut)
+    train, test = rows.where(in_range(None, cut)), rows.where(in_range(cut, None))
+    as_sent = model_rows(spark, data_dir).where(in_range(None, cut))
+    sent_n = as_sent.count()
+    if not sent_n:
+        raise ValueError("the bars as sent have no feature rows before the cutoff")
+
+    def one(name: str):
+        started = datetime.now()
+        model = mdl.fit(as_sent if name == "baseline" else train, IMPROVED[name])
+        return started, model, evaluate(model, test, IMPROVED[name])
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fitted = dict(zip(IMPROVED, pool.map(one, IMPROVED)))
+    best = min(fitted, key=lambda name: fitted[name][2]["rmse"])
+    out = []
+    for name, (started, model, errors) in fitted.items():
+        run_id, train_n = ts_store.new_run_id(), sent_n if name == "baseline" else clean_n
+        path = mdl.save(model, ts_store.model_dir(spark, data_dir, run_id)) if name == best else None
+        found = [errors[c] for c in ("n", "rmse", "mae", "r2")]
+        metrics = dict(zip(("train_rows", "test_rows", "rmse", "mae", "r2"), (train_n, *found)))
+        ts_store.log_run(spark, data_dir, run_id, "improved", name, started, run_params(IMPROVED[name], fraction), metrics, path)
+        out.append((name, train_n, *found, name == best))
+    out.append(("naive", None, *naive_errors(test).values(), False))
+    return spark.createDataFrame(out, "model string, train_rows long, test_rows long, rmse double, mae double, r2 double, chosen boolean")
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Refit on an expanding window and score each following period; one row per fold."""
     rows = model_rows(spark, data_dir)
