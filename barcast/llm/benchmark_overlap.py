@@ -1,9 +1,10 @@
-"""Benchmark passages in documents, found through the items' rarest shingles.
+"""Benchmark passages in documents, found by SimHash of item-sized windows.
 
-An item is in a document if a place there has most of the weight of the item's five-word
-shingles.  Such a place can't miss all of a few shingles that together weigh more than
-what may be missing, so only these are indexed, and no place is lost.  Each of them
-that a document has lines the item up with the document, and the weighted share decides.
+Windows of a document whose fingerprints are near those of an item line the two up, and the
+weighted share of the item's five-word shingles at that place decides.  Fingerprints of
+much edited copies can lie far apart, so items are also looked up by a few of their rarest
+shingles: those that together weigh more than what may be missing.  A place with
+most of an item's weight can't miss all of them, so none is lost.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.item_windows import WindowTables, near_windows, window_tables
 from barcast.llm.storage import data_table, stored
-from barcast.llm.words import shingles, small_batches, split_words
+from barcast.llm.words import Words, shingles, small_batches, split_words
 
 SHINGLE_WORDS = 5
 #: An item is found where at least this share of its shingles' weight is.
 MIN_SIMILARITY = 0.75
 #: Items indexed at once; a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 20_000
-#: Characters of items indexed at once, unless a single item is longer.
-CHARS_PER_PASS = 1 << 24
+#: Characters of items indexed at once, unless a single item is longer; an index takes up to 20 bytes for each.
+CHARS_PER_PASS = 1 << 22
 
 
 @dataclass
 class ItemIndex:
-    """Items with their weighted shingles, and the indexed shingles, ascending, with item and offset."""
+    """Items with their windows and weighted shingles, and the indexed shingles, ascending, with item and offset."""
 
     ids: list
     lengths: np.ndarray
@@ -39,6 +41,7 @@ class ItemIndex:
     keys: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
+    windows: WindowTables
 
 
 def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
@@ -58,11 +61,11 @@ def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
         parts.append(np.stack([text[offset], np.full(len(offset), i, np.uint64), offset.astype(np.uint64)]))
     keys, items, offsets = np.concatenate(parts, axis=1)
     order = np.argsort(keys, kind="stable")
-    return ItemIndex(ids, lengths, own, weights, keys[order], items[order].astype(np.int64), offsets[order].astype(np.int64))
+    return ItemIndex(ids, lengths, own, weights, keys[order], items[order].astype(np.int64), offsets[order].astype(np.int64), window_tables(words))
 
 
-def _candidates(hashes: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.ndarray:
-    """Distinct (text, item, first word) where a text has an indexed shingle of an item."""
+def _candidates(words: Words, hashes: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.ndarray:
+    """Distinct (text, item, first word) where a text has a window near an item's, or one of its indexed shingles."""
     low = np.searchsorted(index.keys, hashes)
     at = np.flatnonzero(np.append(index.keys, np.uint64(0))[low] == hashes) if len(index.keys) else low[:0]
     low = low[at]
@@ -70,14 +73,16 @@ def _candidates(hashes: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.n
     entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
     at = np.repeat(at, count)
     text = np.searchsorted(first, at, side="right") - 1
-    return np.unique(np.stack([text, index.items[entry], at - first[text] - index.offsets[entry]], 1), axis=0)
+    rare = np.stack([text, index.items[entry], at - first[text] - index.offsets[entry]], 1)
+    return np.unique(np.concatenate([near_windows(words, index.windows), rare]), axis=0)
 
 
 def match_items(column: pa.Array, index: ItemIndex) -> list[dict[int, float]]:
     """For each text, the items that it holds with their similarity."""
-    hashes, first = shingles(split_words(column), SHINGLE_WORDS)
+    words = split_words(column)
+    hashes, first = shingles(words, SHINGLE_WORDS)
     best: list[dict[int, float]] = [{} for _ in range(len(column))]
-    for text, item, place in _candidates(hashes, first, index).tolist():
+    for text, item, place in _candidates(words, hashes, first, index).tolist():
         length = int(index.lengths[item])
         slack = length // 4  # words put in or left out shift the rest
         low = max(0, place - slack) + first[text]
