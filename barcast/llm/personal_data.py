@@ -1,7 +1,7 @@
 """Personal data: base patterns, and identifiers learned from the words around known ones.
 
-Four patterns (email, ip, card, phone) give the base spans.  They are also seeds: the
-words before a known identifier form a pattern, a pattern that mostly precedes known
+Four patterns (email, ip, card, phone) give the base spans.  They are seeds, and so are values
+that look like secrets: the words before a known identifier form a pattern, a pattern that mostly precedes known
 identifiers is trusted, and what else it precedes becomes known in turn.  The scoring
 runs on a graph of distinct patterns and values, which is small next to the texts.
 """
@@ -24,6 +24,10 @@ CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,}+"  # shorter runs would be dropped a
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: What may turn out to be an identifier: a word of letters, digits and hyphens with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]{0,40}[0-9])[A-Za-z0-9-]{6,64}(?![A-Za-z0-9-])"
+#: Candidates shaped like keys and tokens; they count as known, but are reported only after a trusted pattern.
+SECRET = r"^(?=.*[0-9])(?=.*[A-Za-z])(?:[0-9A-Fa-f]{32,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]{20,})$"
+#: What precedes a value: a name it is assigned to, or else two words.
+CONTEXT = r"""(?:^|[^\w-])([\w-]+\s*[=:]\s*["']?)$|(?:^|\s)(\S+\s+\S+)\s*$"""
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
@@ -35,6 +39,8 @@ MIN_KNOWN = 3
 MIN_CONFIDENCE = 0.6
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
+#: Spans are gathered in parts of so many, as adding one copies its part.
+_PART = 256
 
 
 def _digits(text: Column) -> Column:
@@ -47,16 +53,20 @@ def find_spans(text: Column, pattern: str, kind: int, holds=None) -> Column:
     The pieces between matches come from ``split``, so positions are running sums of lengths.
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    none = F.array().cast(_SPAN)
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["piece"])
         end = begin + F.coalesce(F.length(x["value"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"), F.substring(x["piece"], -60, 60).alias("before"))
         valid = x["value"].isNotNull() & (holds(x["value"]) if holds else F.lit(True))
-        return F.struct(end.alias("at"), F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        full = F.size(done["spans"]) >= _PART
+        parts = F.when(full, F.concat(done["parts"], F.array(done["spans"]))).otherwise(done["parts"])
+        spans = F.when(full, none).otherwise(done["spans"])
+        return F.struct(end.alias("at"), F.when(valid, F.concat(spans, F.array(span))).otherwise(spans).alias("spans"), parts.alias("parts"))
 
-    return F.aggregate(found, start, step, lambda done: done["spans"])
+    return F.aggregate(found, start, step, lambda done: F.flatten(F.concat(done["parts"], F.array(done["spans"]))))
 
 
 def _between(text: Column, low: int, high: int) -> Column:
@@ -80,8 +90,8 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def learn_values(mentions: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Values that trusted patterns single out, from ``mentions`` (``pattern, value, seed``).
+def trusted_values(mentions: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``value, seed``: what trusted patterns precede, from ``mentions`` (``pattern, value, seed``).
 
     Each pass scores patterns by the share of known values among the distinct values
     they precede, then adds all values of trusted patterns to the known ones.
@@ -93,8 +103,14 @@ def learn_values(mentions: DataFrame, rounds: int = ROUNDS, min_known: int = MIN
         marked = graph.join(known.withColumn("known", F.lit(1)), "value", "left")
         scores = marked.groupBy("pattern").agg(F.count("known").alias("n_known"), F.count("*").alias("n"))
         trusted = scores.where((F.col("n_known") >= min_known) & (F.col("n_known") >= min_confidence * F.col("n"))).select("pattern")
-        known = stored(seeds.union(graph.join(trusted, "pattern", "left_semi").select("value")).distinct(), "known-values")
-    return known.join(seeds, "value", "left_anti")
+        followed = stored(graph.join(trusted, "pattern", "left_semi").select("value").distinct(), "trusted-values")
+        known = seeds.union(followed).distinct()
+    return followed.join(seeds.withColumn("seed", F.lit(True)), "value", "left").select("value", F.coalesce("seed", F.lit(False)).alias("seed"))
+
+
+def learn_values(mentions: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Values that are known by trusted patterns alone."""
+    return trusted_values(mentions, rounds, min_known, min_confidence).where("NOT seed").select("value")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -113,13 +129,13 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_known: int = M
     clear = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     found = stored(found.withColumn("more", F.when(F.size("more") > 0, clear).otherwise(F.col("more"))), "personal-data")
 
-    def mentions(column: str, seed: bool) -> DataFrame:
+    def mentions(column: str, seed: Column) -> DataFrame:
         rows = found.where(F.size(column) > 0).select("row", F.explode(column).alias("s"))
-        words = F.regexp_extract(F.lower("s.before"), r"(?:^|\s)(\S+\s+\S+)\s*$", 1)
-        return rows.select("row", "s", F.regexp_replace(words, r"\s+", " ").alias("pattern"), F.lower("s.value").alias("value"), F.lit(seed).alias("seed"))
+        words = F.concat(*(F.regexp_extract(F.lower("s.before"), CONTEXT, i) for i in (1, 2)))
+        return rows.select("row", "s", F.regexp_replace(words, r"\s+", " ").alias("pattern"), F.lower("s.value").alias("value"), seed.alias("seed"))
 
-    unknown = mentions("more", False)
-    learned = learn_values(mentions("base", True).union(unknown), rounds, min_known, min_confidence)
+    unknown = mentions("more", F.col("s.value").rlike(SECRET))
+    learned = trusted_values(mentions("base", F.lit(True)).union(unknown), rounds, min_known, min_confidence)
     extra = unknown.join(learned, "value", "left_semi").groupBy("row").agg(F.collect_set("s").alias("learned"))
     every = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "learned")))
     return found.join(extra, "row", "left").select("doc_id", *(f"n_{k}" for k in KINDS[:4]), F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(every).alias("spans"))
