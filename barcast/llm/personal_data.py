@@ -8,6 +8,8 @@ runs on a graph of distinct patterns and values, which is small next to the text
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ MIN_KNOWN = 3
 MIN_CONFIDENCE = 0.6
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
-#: Spans are gathered in parts of so many, as adding one copies its part.
+#: Matches are gathered in parts of so many, as adding one copies those before it.
 _PART = 256
 
 
@@ -47,6 +49,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def find_spans(text: Column, pattern: str, kind: int, holds=None) -> Column:
     """Leftmost matches that don't overlap, with code-point positions (end exclusive) and the text before each.
 
@@ -54,19 +61,28 @@ def find_spans(text: Column, pattern: str, kind: int, holds=None) -> Column:
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     none = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["piece"])
         end = begin + F.coalesce(F.length(x["value"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"), F.substring(x["piece"], -60, 60).alias("before"))
         valid = x["value"].isNotNull() & (holds(x["value"]) if holds else F.lit(True))
-        full = F.size(done["spans"]) >= _PART
-        parts = F.when(full, F.concat(done["parts"], F.array(done["spans"]))).otherwise(done["parts"])
-        spans = F.when(full, none).otherwise(done["spans"])
-        return F.struct(end.alias("at"), F.when(valid, F.concat(spans, F.array(span))).otherwise(spans).alias("spans"), parts.alias("parts"))
+        return F.struct(end.alias("at"), F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+
+    def parts(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(_PART))
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(found, i, _PART), start, step))
+
+    def joined(parts: Column) -> Column:
+        ends = F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"])))
+        return F.flatten(F.zip_with(parts, F.slice(ends, 1, F.size(parts)), moved))
+
+    def moved(part: Column, by: Column) -> Column:
+        places = {"start": lambda s: s["start"] + by, "end": lambda s: s["end"] + by}
+        return F.transform(part["spans"], lambda s: F.struct(*(places.get(c, lambda s, c=c: s[c])(s).alias(c) for c in ("start", "kind", "end", "value", "before"))))
 
-    return F.aggregate(found, start, step, lambda done: F.flatten(F.concat(done["parts"], F.array(done["spans"]))))
+    return _once(_once(found, parts), joined)
 
 
 def _between(text: Column, low: int, high: int) -> Column:
