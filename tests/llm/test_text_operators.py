@@ -193,6 +193,16 @@ def test_a_passage_is_found_beside_partial_quotes(spark):
     assert [({r["doc_id"], r["other_doc_id"]}, r["first_word"], r["n_words"]) for r in rows] == [({0, 1}, 40, 60)]
 
 
+def test_a_passage_is_found_though_all_its_seeds_are_common(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "ALL_PAIRS", 2)
+    monkeypatch.setattr(shared_passages, "PIVOTS", 1)
+    words = prose(61, 60).split(" ")
+    parts = [words] * 2 + [words[:33], words[27:]] * 20  # the partial quotes are too short to be passages
+    docs = [(i, f"{prose(7400 + i, 40)} {' '.join(part)} {prose(7600 + i, 40)}") for i, part in enumerate(parts)]
+    rows = shared_passages.find_shared_passages(table(spark, docs)).collect()
+    assert [({r["doc_id"], r["other_doc_id"]}, r["first_word"], r["n_words"]) for r in rows] == [({0, 1}, 40, 60)]
+
+
 def test_chain_skips_matches_out_of_order():
     assert shared_passages.chains([(0, 0), (10, 10), (12, 90), (20, 21)])[0] == (0, 20, 0, 21)
 
