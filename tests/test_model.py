@@ -71,6 +71,12 @@ def test_same_seed_same_forest(spark, fitted):
     assert a == b
 
 
+@pytest.mark.parametrize("kind", ["random_forest", "gbt"])
+def test_fits_keep_no_node_of_every_row_and_tree(kind):
+    preset = mdl.CHANGE if kind == "random_forest" else mdl.Preset("change", mdl.CHANGE.features, "label", "gbt", {"max_iter": 2, "max_depth": 2, "step_size": 0.1})
+    assert not mdl.regressor(preset, mdl.DEFAULT_SEED).getCacheNodeIds()
+
+
 def test_incomplete_rows_get_no_prediction(fitted):
     _, _, test, preset, model = fitted
     holes = test.withColumn("diff_volume", F.when(F.col("pos") % 2 == 0, F.lit(None).cast("double")).otherwise(F.col("diff_volume")))
