@@ -77,6 +77,12 @@ def test_fits_keep_no_node_of_every_row_and_tree(kind):
     assert not mdl.regressor(preset, mdl.DEFAULT_SEED).getCacheNodeIds()
 
 
+def test_large_fits_run_one_at_a_time():
+    from barcast.plans import training
+
+    assert training.fits_at_once(training.ROWS_TO_FIT_ALONE) == 1 < training.fits_at_once(10_000)
+
+
 def test_incomplete_rows_get_no_prediction(fitted):
     _, _, test, preset, model = fitted
     holes = test.withColumn("diff_volume", F.when(F.col("pos") % 2 == 0, F.lit(None).cast("double")).otherwise(F.col("diff_volume")))
