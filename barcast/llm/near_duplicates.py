@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.components import connect
+from barcast.llm.components import connect, shared_buckets, with_both
 from barcast.llm.rare_shingles import rarest_shingles
 from barcast.llm.storage import data_table, stored
 from barcast.llm.words import mix, shingles, small_batches, split_words
@@ -132,16 +132,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = docs.select("doc_id", "text", row.alias("row")).mapInArrow(_sketch, "doc_id long, row long, node long, size long, registers binary, bands array<long>")
     sketches = stored(sketches, "sketches")
     nodes = stored(sketches.where("node is not null").groupBy("node").agg(F.min(F.struct("row", "size", "registers", "bands")).alias("s")).select("node", "s.*"), "distinct-sets")
-    members = nodes.select(F.explode("bands").alias("bucket"), "node", "size")
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    wanted = members.join(crowded, "bucket", "left_semi").select("node").distinct()
+    members = stored(shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node", "size")).drop("n"), "shared-bands")
+    wanted = members.select("node").distinct()
     candidates = stored(nodes.select("node", "row", "size", "registers").join(wanted, "node", "left_semi"), "candidates")
     texts = docs.select(row.alias("row"), "text").join(candidates.select("node", "row"), "row").dropDuplicates(["node"]).select("node", "text")
     texts = stored(texts, "candidate-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        likely = stored(_both(pairs, candidates.select("node", "size", "registers")).mapInArrow(_likely, "a long, b long"), "likely-pairs")
-        return _both(likely, texts).mapInArrow(_verified, "a long, b long")
+        likely = stored(with_both(pairs, candidates.select("node", "size", "registers")).mapInArrow(_likely, "a long, b long"), "likely-pairs")
+        return with_both(likely, texts).mapInArrow(_verified, "a long, b long")
 
     def rarest(some: DataFrame) -> DataFrame:
         return rarest_shingles(texts.join(some, "node", "left_semi"), _sets, SIMILAR_PERCENT)
@@ -154,13 +153,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", F.col("size").alias("n_shingles"), "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "component", "row")
 
 
-def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Pairs with the columns of both nodes, marked ``_a`` and ``_b``."""
-    for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "node")), side)
-    return pairs
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with all columns; texts without words stay."""
     groups = near_duplicate_groups(docs).where("kept")

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 from barcast.llm import benchmark_overlap, line_clean, line_duplicates, near_duplicates, personal_data, pieces, shared_passages, token_shards, toxicity, url_filter
 from barcast.llm import components as components_module
 from barcast.llm.components import components
+from barcast.llm.storage import stored
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, gone string, row string, node string"  # the last three clash with inner names
@@ -276,3 +278,27 @@ def test_pieces_equal_the_sentencepiece_library():
     own = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
     assert own == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
     assert [pieces.PieceDecoder(path).decode(x) for x in own[:6]] == texts[:6]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {f for f in str(files.getAllFiles().mkString("\n")).split("\n") if "shuffle_" in f}
+
+    before = shuffles()
+    assert stored(spark.range(9000).groupBy("id").count(), "groups").where("count = 1").select("id").toPandas().id.nunique() == 9000
+    for _ in range(50):  # files are removed in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before
+
+
+def test_unrelated_lines_rarely_share_a_bucket():
+    rng = random.Random(5)
+    syllables = "th er an in on re at en nd st he ou".split()
+    lines = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(60)) for _ in range(2000)]
+    signed = next(line_duplicates._signed(iter([pa.record_batch({"node": pa.array(range(2000)), "line": lines})])))
+    buckets = [b for batch in line_duplicates._banded(range(line_duplicates.BANDS))(iter([signed])) for b in batch.column("bucket").to_pylist()]
+    assert len(set(buckets)) > 0.9 * len(buckets)
