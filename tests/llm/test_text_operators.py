@@ -302,3 +302,17 @@ def test_unrelated_lines_rarely_share_a_bucket():
     signed = next(line_duplicates._signed(iter([pa.record_batch({"node": pa.array(range(2000)), "line": lines})])))
     buckets = [b for batch in line_duplicates._banded(range(line_duplicates.BANDS))(iter([signed])) for b in batch.column("bucket").to_pylist()]
     assert len(set(buckets)) > 0.9 * len(buckets)
+
+
+def test_seeds_that_no_other_document_has_are_not_stored(spark, monkeypatch):
+    rows = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(shared_passages, "stored", counted)
+    docs = [(i, prose(100 + i, 400)) for i in range(20)]
+    assert shared_passages.find_shared_passages(table(spark, docs)).count() == 0
+    assert max(rows) <= len(docs)
