@@ -48,3 +48,19 @@ def test_autocorrelation_of_a_series_that_never_moves(spark):
     rows = [("flat", 0.0, 1.0), ("flat", 0.0, 2.0), ("ONE", 1.0, 1.0), ("up", 1.0, 2.0), ("up", 2.0, 4.0)]
     got = return_autocorrelation(spark.createDataFrame(rows, "series string, diff_close double, label double")).collect()
     assert {r["series"]: r["rho"] and round(r["rho"], 9) for r in got} == {"flat": None, "ONE": None, "up": 1.0}
+
+
+def drift_rows(spark):
+    rows = [("ONE", f"2024-0{1 + i % 4}-02 10:00:00", float(i), float(-i)) for i in range(40)]
+    return spark.createDataFrame(rows, "series string, at string, a double, b double").selectExpr("series", "CAST(at AS timestamp_ntz) AS ts", "a", "b")
+
+
+def test_monthly_drift_does_not_gather_a_features_values_in_one_task(spark):
+    from barcast.operators.stats import drift_by_period
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent around
+    try:
+        p = plan(drift_by_period(drift_rows(spark), 1_709_251_200, features=["a", "b"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
