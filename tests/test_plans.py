@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from barcast.plans import analysis, bars, requests
 
 
@@ -55,12 +57,15 @@ def drift_rows(spark):
     return spark.createDataFrame(rows, "series string, at string, a double, b double").selectExpr("series", "CAST(at AS timestamp_ntz) AS ts", "a", "b")
 
 
-def test_monthly_drift_does_not_gather_a_features_values_in_one_task(spark):
-    from barcast.operators.stats import drift_by_period
+@pytest.mark.parametrize("name", ["month", "alerts", "split"])
+def test_drift_does_not_gather_a_features_values_in_one_task(spark, name):
+    from barcast.operators.stats import drift_alerts, drift_by_period, feature_drift
 
+    rows, cut, features = drift_rows(spark), 1_709_251_200, ["a", "b"]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent around
     try:
-        p = plan(drift_by_period(drift_rows(spark), 1_709_251_200, features=["a", "b"]))
+        drift = feature_drift(rows, cut, features) if name == "split" else drift_by_period(rows, cut, features=features)
+        p = plan(drift_alerts(drift) if name == "alerts" else drift)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
