@@ -87,3 +87,23 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, model, parts):
         if i % 2 or i == parts - 1:
             path = forecasts.forecast_stream(spark, str(tmp_path / "feed"), model, str(tmp_path / "out"), max_files_per_trigger=1)
     check(spark, forecasts.current_forecasts(spark, path), raw, model)
+
+
+def test_a_written_batch_keeps_no_shuffle_files(spark, scratch):
+    from time import sleep
+
+    from barcast.streaming.common import write_batch
+
+    kept = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {name.split("_")[1] for name in kept.getAllFiles().mkString(" ").split() for name in [name.rsplit("/", 1)[-1]] if name.startswith("shuffle_")}
+
+    before = shuffles()
+    write_batch(spark.range(1000).repartition(3).groupBy((F.col("id") % 7).alias("k")).count(), f"{scratch}/counts", 0)
+    for _ in range(50):  # the files go in the background
+        if not shuffles() - before:
+            break
+        sleep(0.2)
+    assert not shuffles() - before
+    assert spark.read.parquet(f"{scratch}/counts").count() == 7
