@@ -59,3 +59,18 @@ def test_feature_importances_sum_to_one(spark, tiny_dir):
     rows = training.feature_importance(spark, tiny_dir).collect()
     assert [r["idx"] for r in rows] == list(range(8))
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+
+
+def test_metrics_per_series_and_overall_share_one_pass_of_the_model(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def forecast(close):
+        scored.add(1)
+        return close
+
+    rows = spark.createDataFrame([("ONE", "test", 1.0 + i, 2.0 + i) for i in range(10)], "series string, split string, close double, label_original double")
+    monkeypatch.setattr(training, "_scored_rows", lambda *_: rows.withColumn("forecast", forecast("close")))
+    got = {r["series"]: (r["n_rows"], r["mae"]) for r in training.forecast_metrics(spark, "any").collect()}
+    assert got == {"ONE": (10, 1.0), None: (10, 1.0)}
+    assert scored.value == 10
