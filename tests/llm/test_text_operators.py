@@ -316,3 +316,15 @@ def test_seeds_that_no_other_document_has_are_not_stored(spark, monkeypatch):
     docs = [(i, prose(100 + i, 400)) for i in range(20)]
     assert shared_passages.find_shared_passages(table(spark, docs)).count() == 0
     assert max(rows) <= len(docs)
+
+
+def test_stored_texts_take_less_room_than_by_default(spark, scratch):
+    docs = table(spark, [(i, prose(i, 2000)) for i in range(20)]).coalesce(1)
+    docs.write.parquet(f"{scratch}/plain")
+    sizes = [sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles()) for df in (stored(docs, "texts"), spark.read.parquet(f"file://{scratch}/plain"))]
+    assert sizes[0] < 0.8 * sizes[1]
+
+
+def test_line_signatures_keep_each_byte_once():
+    signed = next(line_duplicates._signed(iter([pa.record_batch({"node": pa.array([1]), "line": [prose(3, 30)]})])))
+    assert sum(len(c[0].as_py()) for c in signed.columns[1:]) == 2 * line_duplicates.BANDS * line_duplicates.BAND_ROWS
