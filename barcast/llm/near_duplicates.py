@@ -10,6 +10,7 @@ similarity; the full shingle sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ BASE = 1.02
 RATE = 20.0
 #: Candidates estimated below this aren't verified; it lies five standard errors under the threshold.
 MIN_ESTIMATE = 0.5
+#: Texts are shuffled in so many parts, one after the other, as together they are larger than all else.
+TEXT_PARTS = 2
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -135,8 +138,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node", "size")).drop("n"), "shared-bands")
     wanted = members.select("node").distinct()
     candidates = stored(nodes.select("node", "row", "size", "registers").join(wanted, "node", "left_semi"), "candidates")
-    texts = docs.select(row.alias("row"), "text").join(candidates.select("node", "row"), "row").dropDuplicates(["node"]).select("node", "text")
-    texts = stored(texts, "candidate-texts")
+    rows = docs.select(row.alias("row"), "text")
+    parts = [rows.where(F.pmod("row", F.lit(TEXT_PARTS)) == i).join(candidates.select("node", "row"), "row") for i in range(TEXT_PARTS)]
+    texts = reduce(DataFrame.union, [stored(part.dropDuplicates(["node"]).select("node", "text"), "candidate-texts") for part in parts])
 
     def confirm(pairs: DataFrame) -> DataFrame:
         likely = stored(with_both(pairs, candidates.select("node", "size", "registers")).mapInArrow(_likely, "a long, b long"), "likely-pairs")

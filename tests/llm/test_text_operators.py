@@ -328,3 +328,19 @@ def test_stored_texts_take_less_room_than_by_default(spark, scratch):
 def test_line_signatures_keep_each_byte_once():
     signed = next(line_duplicates._signed(iter([pa.record_batch({"node": pa.array([1]), "line": [prose(3, 30)]})])))
     assert sum(len(c[0].as_py()) for c in signed.columns[1:]) == 2 * line_duplicates.BANDS * line_duplicates.BAND_ROWS
+
+
+def test_candidate_texts_are_shuffled_in_parts(spark, monkeypatch):
+    counts = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "candidate-texts":
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    texts = [prose(200 + i, 60) for i in range(30)]
+    docs = table(spark, list(enumerate(texts + [f"{t} end" for t in texts])))
+    assert near_duplicates.near_duplicate_groups(docs).where("kept").count() == 30
+    assert sum(counts) == 60 and max(counts) < 50
